@@ -12,9 +12,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    s = build_session("local[*]", app_name="weekcast-tests", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    s = build_session(
+        "local[*]",
+        app_name="weekcast-tests",
+        shuffle_partitions=8,
+        extra={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))},
+    )
     yield s
 
 

@@ -23,3 +23,10 @@ JOBS = [
 def test_job_matches_sql(spark, sf01, name):
     df = getattr(P, name)(spark, sf01)
     assert_same_rows(df, duck(sf01), reference_sql(name))
+
+
+def test_saved_tree_scores_match_recursive_walk(spark, sf01):
+    from weekcast.plans import saved_models as S
+
+    df = S.score_saved_trees(spark, sf01)
+    assert_same_rows(df, duck(sf01), reference_sql("score_saved_trees"))

@@ -125,6 +125,7 @@ def build_feature_table(
     requests: DataFrame,
     lookup: DataFrame,
     spec: ForecastSpec = ForecastSpec(),
+    keep_series_client: bool = False,
 ) -> DataFrame:
     """Model-ready rows for every segment in one pass.
 
@@ -132,6 +133,9 @@ def build_feature_table(
     ``label = ln(1 + demand)``. ``role = 'horizon'``: every request with a
     known segment, unlabelled. Lags come from actual demand only, so the
     second horizon week has no lag until a forecast is fed back.
+
+    With ``keep_series_client`` the client before the zero fill is kept as
+    ``series_client``, so forecast feedback never matches a missing client.
     """
     first_week = spec.first_history_week
     labelled = labelled_deliveries(deliveries.where(F.col("week") >= F.lit(first_week)), lookup)
@@ -143,6 +147,7 @@ def build_feature_table(
         "segment",
         *key_cols,
         log_demand().alias("label"),
+        F.col("client_id").alias("series_client"),
     )
     horizon = attach_segment(requests.where(F.col("week").isin(list(spec.horizon_weeks))), lookup).select(
         F.lit("horizon").alias("role"),
@@ -150,6 +155,7 @@ def build_feature_table(
         "segment",
         *key_cols,
         F.lit(None).cast("double").alias("label"),
+        F.col("client_id").alias("series_client"),
     )
     rows = train.unionByName(horizon)
 
@@ -162,7 +168,8 @@ def build_feature_table(
 
     lag_cols = [f"lag_{k}" for k in spec.lags]
     freq_cols = [name for _, name in FREQUENCY_KEYS]
-    out = rows.select(*[c for c in FEATURE_TABLE_COLUMNS if c in set(rows.columns)] + [c for c in lag_cols if c != "lag_1"])
+    extra = [c for c in lag_cols if c != "lag_1"] + (["series_client"] if keep_series_client else [])
+    out = rows.select(*FEATURE_TABLE_COLUMNS, *extra)
     return fill_features(out, set(key_cols + lag_cols + freq_cols))
 
 

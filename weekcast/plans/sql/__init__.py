@@ -7,12 +7,20 @@ Spark jobs by an independent route.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The SQL text stored for job ``name``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL text stored for job ``name``.
+
+    A statement may embed another job's statement as a subquery by writing
+    its name in double braces, e.g. ``{{build_feature_table}}``.
+    """
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    for other in re.findall(r"\{\{(\w+)\}\}", text):
+        text = text.replace("{{" + other + "}}", reference_sql(other))
+    return text
 
 
 def available() -> list[str]:

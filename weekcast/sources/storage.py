@@ -21,20 +21,17 @@ _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up if a local run lacks one."""
-    root = spark.conf.get(_CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(_CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 f"Set {_CHECKPOINT_CONF} to a folder every executor can reach; "
                 "jobs store their tables and models there."
             )
         root = tempfile.mkdtemp(prefix="weekcast-")
-        spark.conf.set(_CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
