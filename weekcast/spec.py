@@ -70,7 +70,7 @@ class BoostingParams:
     subsample: float = 0.85
     feature_subsample: float = 0.7
     min_rows_per_leaf: int = 1
-    max_bins: int = 64
+    max_bins: int = 32
     seed: int = 1440
     folds: int = 3
     holdout_fraction: float = 0.01
