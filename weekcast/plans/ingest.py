@@ -41,18 +41,9 @@ def ingest_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_history(spark, f"{out_dir}/history")
 
 
-def history_schema() -> T.StructType:
-    """Delivery columns plus ``segment`` and ``is_late``."""
-    fields = list(tables.DELIVERIES.fields) + [
-        T.StructField("segment", T.StringType()),
-        T.StructField("is_late", T.BooleanType()),
-    ]
-    return T.StructType(fields)
-
-
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored, week-partitioned history with its declared column order."""
-    schema = history_schema()
+    schema = ingest.history_schema()
     return sinks.read_partitioned(spark, path, schema).select(*schema.fieldNames())
 
 

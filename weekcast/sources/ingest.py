@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weekcast.functions.columns import week_start
 from weekcast.operators.segments import attach_segment
+from weekcast.sources.tables import DELIVERIES
 
 # Delivery check names, in the order their reasons are reported.
 DELIVERY_REASONS = ("null_client", "null_route", "null_demand", "negative_demand", "week_out_of_range")
@@ -98,3 +100,12 @@ def validate_requests(requests: DataFrame, lookup: DataFrame):
     good = good.select(*requests.columns, "segment", F.col("segment").isNotNull().alias("forecastable"))
     bad = tagged.where(F.col("reason").isNotNull()).select(*requests.columns, "reason")
     return good, bad
+
+
+def history_schema() -> T.StructType:
+    """Columns of the clean history: the delivery columns plus ``segment`` and ``is_late``."""
+    fields = list(DELIVERIES.fields) + [
+        T.StructField("segment", T.StringType()),
+        T.StructField("is_late", T.BooleanType()),
+    ]
+    return T.StructType(fields)
