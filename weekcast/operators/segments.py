@@ -31,16 +31,11 @@ def segment_lookup(depots: DataFrame) -> DataFrame:
     A depot with a missing field, or listed more than once, cannot be placed
     unambiguously and is left out, so joins against this never multiply rows.
     """
+    repeated = depots.groupBy("depot_id").count().where(F.col("count") > 1).select("depot_id")
     return (
-        depots.where(F.col("depot_id").isNotNull())
-        .groupBy("depot_id")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.first("town", ignorenulls=False).alias("town"),
-            F.first("state", ignorenulls=False).alias("segment"),
-        )
-        .where((F.col("_n") == 1) & F.col("segment").isNotNull() & F.col("town").isNotNull())
-        .select("depot_id", "town", "segment")
+        depots.where(F.col("depot_id").isNotNull() & F.col("state").isNotNull() & F.col("town").isNotNull())
+        .join(repeated, "depot_id", "left_anti")
+        .select("depot_id", "town", F.col("state").alias("segment"))
     )
 
 

@@ -81,8 +81,10 @@ def saved_tree_scorer(models: DataFrame, key: str = "id"):
 
 
 def _horizon(inp: Inputs, spec: ForecastSpec = ForecastSpec()) -> DataFrame:
+    """Horizon feature rows, materialised once: the tree walk and the join
+    back to the rows both read them, so the feature plan runs only once."""
     table = feat.build_feature_table(inp.deliveries, inp.requests, inp.lookup, spec, keep_series_client=True)
-    return table.where(F.col("role") == "horizon")
+    return cut_lineage(table.where(F.col("role") == "horizon"))
 
 
 def score_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
