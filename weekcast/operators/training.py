@@ -140,6 +140,22 @@ def cross_validate(rows: DataFrame, params: BoostingParams, features=FEATURES) -
         return list(pool.map(lambda f: _fold_result(rows, f, params, features), range(params.folds)))
 
 
+# Training rows per partition when a segment is spread for fitting.
+ROWS_PER_PARTITION = 5000
+
+
+def spread(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Hash-partition a segment's rows so its fit uses as many cores as its size warrants.
+
+    A small segment read from one file would otherwise be fitted by one
+    task. Hashing the key columns keeps the layout, and so the sampled
+    fits, the same from run to run.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n = max(1, min(cores, -(-n_rows // ROWS_PER_PARTITION)))
+    return rows.repartition(n, "client_id", "product_id", "route_id", "depot_id")
+
+
 def fit_segment(
     rows: DataFrame,
     segment: str,
@@ -153,11 +169,12 @@ def fit_segment(
     ``fold``; holdout rows only monitor and are never fitted on. The fold
     fits and the final fit run at the same time.
     """
-    rows = rows.persist()
+    n_rows = rows.count()
+    rows = spread(rows, n_rows).persist()
     try:
         fit_rows = rows.where(~F.col("is_holdout"))
         holdout = rows.where(F.col("is_holdout"))
-        result = SegmentFit(segment=segment, train_rows=rows.count())
+        result = SegmentFit(segment=segment, train_rows=n_rows)
         with ThreadPoolExecutor(max_workers=2) as pool:
             cv = pool.submit(cross_validate, fit_rows, params, features) if with_cv else None
             if fit_rows.limit(1).count() > 0:

@@ -2,7 +2,8 @@
 
 Adaptive execution re-plans joins from runtime sizes, merges small shuffle
 partitions and splits skewed ones; the session time zone is pinned so
-timestamps without a zone read back unchanged.
+timestamps without a zone read back unchanged; streaming state lives in
+RocksDB so it can grow past executor memory.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
