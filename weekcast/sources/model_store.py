@@ -79,6 +79,8 @@ def load_models(spark: SparkSession, root: str, segments) -> dict[str, PipelineM
     Raises ``LookupError`` naming every segment that has no saved model.
     """
     wanted = list(segments)
+    if not wanted:
+        return {}
     manifest = {
         r["segment"]: r["model_path"]
         for r in read_manifest(spark, root).where(F.col("segment").isin(wanted)).select("segment", "model_path").collect()
