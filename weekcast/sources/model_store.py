@@ -59,6 +59,13 @@ def save_model(spark: SparkSession, root: str, segment: str, model: PipelineMode
     return path
 
 
+def save_pipeline(root: str, segment: str, pipeline) -> str:
+    """Save the unfitted pipeline (stages and settings) used for a segment, overwriting."""
+    path = f"{root}/pipelines/{path_safe(segment)}"
+    pipeline.write().overwrite().save(path)
+    return path
+
+
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     """All manifest entries under ``root``; empty when nothing was saved yet."""
     if not exists(spark, f"{root}/manifest"):
