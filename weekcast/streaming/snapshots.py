@@ -63,10 +63,12 @@ class SnapshotTable:
 
     # -- reads --------------------------------------------------------------
 
-    def _as_of(self, before: int | None) -> DataFrame:
-        """The table as committed by batches ``< before`` (all batches when None)."""
+    def _as_of(self, before: int | None, base_before: int | None = None) -> DataFrame:
+        """The table as committed by batches ``< before`` (all batches when None),
+        starting from a base compacted before ``base_before`` (default: ``before``)."""
         limit = float("inf") if before is None else before
-        bases = [b for b in self._markers("compactions") if b < limit]
+        base_limit = limit if base_before is None else base_before
+        bases = [b for b in self._markers("compactions") if b < base_limit]
         base_batch = bases[-1] if bases else -1
         deltas = [b for b in self.committed() if base_batch < b < limit]
         cols = self.schema.fieldNames()
@@ -105,6 +107,6 @@ class SnapshotTable:
             self._compact(batch_id)
 
     def _compact(self, batch_id: int) -> None:
-        merged = self._as_of(batch_id + 1)
+        merged = self._as_of(batch_id + 1, base_before=batch_id)
         merged.write.mode("overwrite").parquet(self._base(batch_id))
         self._mark("compactions", batch_id)
