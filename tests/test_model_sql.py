@@ -23,3 +23,7 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, sf01, name):
     assert_same_rows(JOBS[name](spark, sf01), duck(sf01), reference_sql(name))
+
+
+def test_saved_model_rmsle_matches_sql(spark, sf01):
+    assert_same_rows(S.saved_model_rmsle_by_segment(spark, sf01), duck(sf01), reference_sql("saved_model_rmsle_by_segment"))
