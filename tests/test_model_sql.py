@@ -17,6 +17,7 @@ JOBS = {
     "export_submission": S.export_submission,
     "forecast_sanity_by_segment": S.forecast_sanity_by_segment,
     "forecast_rollup_dashboard": S.forecast_rollup_dashboard,
+    "depot_forecast_vs_history": S.depot_forecast_vs_history,
 }
 
 

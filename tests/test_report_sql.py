@@ -25,6 +25,7 @@ JOBS = [
     "town_state_ambiguity",
     "depot_activity_gaps",
     "duplicate_series_requests",
+    "silent_clients",
 ]
 
 

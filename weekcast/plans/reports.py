@@ -335,3 +335,25 @@ def approx_distinct_series_by_segment(spark: SparkSession, data_dir: str, rsd: f
         F.approx_count_distinct(F.struct("client_id", "product_id"), rsd).alias("series")
     )
 
+
+
+def silent_clients(spark: SparkSession, data_dir: str, last_week: int = 9, min_silent: int = 2) -> DataFrame:
+    """Shops that stopped receiving labelled deliveries at least ``min_silent`` weeks before ``last_week``.
+
+    Their lag features fade to zero while their frequencies still reflect
+    past activity, so their forecasts deserve a second look.
+    """
+    inp = Inputs(spark, data_dir)
+    per = (
+        inp.labelled.where(F.col("client_id").isNotNull())
+        .groupBy("segment", "client_id")
+        .agg(
+            F.min("week").alias("first_week"),
+            F.max("week").alias("last_seen_week"),
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.col("demand").cast("long")).alias("total_demand"),
+        )
+    )
+    return per.withColumn("silent_weeks", (F.lit(last_week) - F.col("last_seen_week")).cast("int")).where(
+        F.col("silent_weeks") >= min_silent
+    )

@@ -228,3 +228,30 @@ def fixed_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     fc = recursive_forecast(rows, fixed_formula_scorer(), weeks=(8, 9))
     err = F.log1p(F.col("prediction")) - F.log1p(F.col("demand").cast("double"))
     return fc.groupBy("segment", "week").agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmsle"))
+
+
+def depot_forecast_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each depot's forecast total per forecast week beside its mean weekly history.
+
+    ``history_weekly_mean`` is the depot's labelled demand divided by its
+    active weeks; ``ratio`` is the forecast total over that mean (NULL when
+    the depot has no labelled history or a zero mean). Depots whose ratio
+    is far from 1 point at forecasts, or inputs, worth a look.
+    """
+    inp = Inputs(spark, data_dir)
+    fc = saved_model_forecasts(inp).groupBy("depot_id", "week").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("prediction").alias("forecast_sum")
+    )
+    hist = (
+        inp.labelled.groupBy("depot_id")
+        .agg(F.sum(F.col("demand").cast("long")).alias("_total"), F.count_distinct("week").alias("_weeks"))
+        .select("depot_id", (F.col("_total") / F.col("_weeks")).alias("history_weekly_mean"))
+    )
+    return fc.join(hist, "depot_id", "left").select(
+        "depot_id",
+        "week",
+        "requests",
+        "forecast_sum",
+        "history_weekly_mean",
+        F.when(F.col("history_weekly_mean") != 0, F.col("forecast_sum") / F.col("history_weekly_mean")).alias("ratio"),
+    )
