@@ -6,9 +6,10 @@ the leaf value; otherwise the row goes to the left child when its feature
 equals the missing marker and ``default_left`` is 1, or when the feature,
 compared as a 32-bit float, is strictly below the threshold.
 
-Scoring is relational: the ensembles become a small node table, each row is
-paired with the trees of its own segment's model, and every level of the
-walk is one broadcast hash join against the node table. The cost per row is
+Scoring is relational: the ensembles become a small node table, written
+once to the checkpoint folder, each row is paired with the trees of its own
+segment's model, and every level of the walk is one broadcast hash join
+against that node table. The cost per row is
 trees x depth lookups, independent of how many nodes the models hold.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from weekcast.operators.segments import bounded_broadcast
+from weekcast.sources.storage import cut_lineage
 
 # Upper bound on node-table rows shipped to every task during scoring.
 MAX_NODE_ROWS = 20_000_000
@@ -51,7 +53,8 @@ def model_checks(saved: DataFrame) -> DataFrame:
     array_length, child_index, feature_index, base_score; NULL when none
     fails. ``is_current`` marks the latest save of each segment.
     """
-    models = saved.dropDuplicates(["segment", "saved_at"])
+    copies = Window.partitionBy("segment", "saved_at").orderBy("segment")
+    models = saved.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
     sizes = ", ".join(f"size(t.{a})" for a in _EIGHT_ARRAYS)
     split_type_bad = _any_tree("exists(t.split_type, s -> s IS NULL OR s <> 0)")
     length_bad = _any_tree(f"size(array_distinct(array({sizes}))) <> 1 OR size(t.left_children) < 0")
@@ -89,11 +92,11 @@ def current_models(saved: DataFrame) -> DataFrame:
     Columns: segment, saved_at, model_key, feature_names, missing_value,
     base_score, trees, usable.
     """
-    models = saved.dropDuplicates(["segment", "saved_at"])
     latest = Window.partitionBy("segment").orderBy(F.col("saved_at").desc())
     split_type_bad = _any_tree("exists(t.split_type, s -> s IS NULL OR s <> 0)")
+    # Rows equal in (segment, saved_at) are copies, so any one of them will do.
     return (
-        models.withColumn("_rank", F.row_number().over(latest))
+        saved.withColumn("_rank", F.row_number().over(latest))
         .where(F.col("_rank") == 1)
         .select(
             "segment",
@@ -191,7 +194,7 @@ def score_with_trees(rows: DataFrame, models: DataFrame, feature_columns, key: s
     ``rows`` needs ``key`` (unique), ``segment`` and the feature columns.
     Rows of segments without a usable model are dropped.
     """
-    usable = models.where(F.col("usable"))
+    usable = cut_lineage(models.where(F.col("usable")))
     meta = bounded_broadcast(
         usable.select(
             "segment",
@@ -207,8 +210,7 @@ def score_with_trees(rows: DataFrame, models: DataFrame, feature_columns, key: s
         raise ValueError("a usable model holds a tree that is not reachable from its root")
     max_depth = int(depth[0] or 0)
 
-    nodes = node_table(usable)
-    nodes = bounded_broadcast(nodes, MAX_NODE_ROWS)
+    nodes = bounded_broadcast(cut_lineage(node_table(usable)), MAX_NODE_ROWS)
 
     walk = (
         rows.join(meta, "segment", "inner")
