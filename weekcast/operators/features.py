@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from weekcast.functions.columns import is_labelled, log_demand
 from weekcast.operators.segments import attach_segment
+from weekcast.sources.storage import cut_lineage
 from weekcast.spec import FEATURE_TABLE_COLUMNS, FREQUENCY_KEYS, KEY_FEATURES, ForecastSpec
 
 SERIES = ("segment", "client_id", "product_id")
@@ -163,7 +164,9 @@ def build_feature_table(
     for k in spec.lags:
         rows = rows.join(shifted_means(series_week, k), list(SERIES) + ["week"], "left")
 
-    stats = frequency_stats(labelled, spec.freq_from_week)
+    # One scan computes all four keys' statistics; they are written once so the
+    # four joins below read that small table instead of rescanning the history.
+    stats = cut_lineage(frequency_stats(labelled, spec.freq_from_week))
     rows = attach_frequencies(rows, stats)
 
     lag_cols = [f"lag_{k}" for k in spec.lags]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weekcast.operators.features import labelled_deliveries
 from weekcast.operators.segments import segment_lookup
 from weekcast.sources import tables
+from weekcast.sources.storage import cut_lineage
 
 
 @dataclass
@@ -41,7 +42,8 @@ class Inputs:
 
     @cached_property
     def lookup(self) -> DataFrame:
-        return segment_lookup(self.depots)
+        """The depot-to-segment dimension, materialised once per job."""
+        return cut_lineage(segment_lookup(self.depots))
 
     @cached_property
     def labelled(self) -> DataFrame:
