@@ -15,12 +15,8 @@ trees x depth lookups, independent of how many nodes the models hold.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from weekcast.operators.segments import bounded_broadcast
 from weekcast.sources.storage import cut_lineage
@@ -111,34 +107,22 @@ def current_models(saved: DataFrame) -> DataFrame:
     )
 
 
-@pandas_udf(T.IntegerType())
-def tree_depth(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Edges on the longest root-to-leaf path of each tree; -1 if the arrays
-    do not form a tree reachable from node 0 (bad index or a cycle)."""
-
-    def depth(lc, rc) -> int:
-        if lc is None or rc is None or len(lc) == 0 or len(lc) != len(rc):
-            return -1
-        lc = np.asarray(lc, dtype=np.int64)
-        rc = np.asarray(rc, dtype=np.int64)
-        n = len(lc)
-        seen = np.zeros(n, dtype=bool)
-        frontier = np.array([0])
-        level = 0
-        while True:
-            if seen[frontier].any():
-                return -1
-            seen[frontier] = True
-            inner = frontier[lc[frontier] != -1]
-            if inner.size == 0:
-                return level
-            kids = np.concatenate([lc[inner], rc[inner]])
-            if ((kids < 0) | (kids >= n)).any():
-                return -1
-            frontier = kids
-            level += 1
-
-    return pd.Series([depth(a, b) for a, b in zip(left, right)], dtype="int32")
+def tree_depth(left: str, right: str) -> F.Column:
+    """Edges on the longest path from node 0 to a leaf, walked level by level.
+
+    The frontier starts at the root; each step replaces it with the children
+    of its inner nodes, and the walk stops changing once only leaves remain.
+    The number of steps is bounded by the node count, so malformed arrays
+    cannot loop forever.
+    """
+    child = "try_element_at({arr}, i + 1)"
+    lc, rc = child.format(arr=left), child.format(arr=right)
+    return F.expr(
+        f"aggregate(sequence(1, greatest(size({left}), 1)), named_struct('f', array(0), 'd', -1), "
+        f"(acc, step) -> IF(size(acc.f) = 0, acc, named_struct("
+        f"'f', flatten(transform(filter(acc.f, i -> {lc} <> -1), i -> array({lc}, {rc}))), "
+        f"'d', acc.d + 1)), acc -> acc.d)"
+    ).cast("int")
 
 
 def tree_table(models: DataFrame) -> DataFrame:
