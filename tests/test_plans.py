@@ -55,3 +55,18 @@ def test_tree_walk_is_relational(spark, sf001):
     plan = plan_of(scored)
     assert not any(n in plan for n in PYTHON_NODES + PAIR_NODES)
     assert plan.count("BroadcastHashJoin") >= 3
+
+
+def test_no_window_runs_as_a_single_partition(spark, sf001):
+    from weekcast.plans import reports as R
+
+    for df in (
+        P.lag_features(spark, sf001),
+        P.multi_lag_features(spark, sf001),
+        R.week_over_week_depot_demand(spark, sf001),
+        R.top_products_by_state(spark, sf001),
+        R.channel_mix_by_depot(spark, sf001),
+    ):
+        plan = plan_of(df)
+        assert "Window" in plan
+        assert "SinglePartition" not in plan

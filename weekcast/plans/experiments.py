@@ -13,7 +13,7 @@ from weekcast.operators.name_clusters import name_clusters
 from weekcast.operators.segments import bounded_broadcast
 from weekcast.plans.features import with_holdout_and_fold
 from weekcast.plans.inputs import Inputs
-from weekcast.plans.training import FIT_PARALLELISM, _run_dir, mllib_scorer, prepare_features
+from weekcast.plans.training import FIT_PARALLELISM, run_dir, mllib_scorer, prepare_features
 from weekcast.sources import sinks
 from weekcast.sources.storage import cut_lineage
 from weekcast.spec import FEATURES, KEY_FEATURES, BoostingParams, ForecastSpec
@@ -46,7 +46,7 @@ def backtest_week9(spark: SparkSession, data_dir: str, params: BoostingParams =
     train = _shifted_rows(lab, 8, lab.where(F.col("week") == 7), stats, "train")
     test = _shifted_rows(lab, 9, lab.where(F.col("week") == 8), stats, "test")
     table = feat.fill_features(train.unionByName(test), set(FEATURES))
-    out_dir = _run_dir(spark, "backtest_week9", data_dir, params, ForecastSpec())
+    out_dir = run_dir(spark, "backtest_week9", data_dir, params, ForecastSpec())
     sinks.write_partitioned(table, f"{out_dir}/rows", "segment")
     stored = sinks.read_partitioned(spark, f"{out_dir}/rows", table.schema)
     fit_rows = with_holdout_and_fold(stored.where(F.col("role") == "train"), params.holdout_fraction, params.folds)
@@ -84,7 +84,7 @@ def train_with_name_clusters(spark: SparkSession, data_dir: str, k: int = 20,
                              params: BoostingParams = BoostingParams()) -> DataFrame:
     """Retrain each segment with the product's name cluster as a twelfth feature and compare holdout RMSE."""
     spec = ForecastSpec()
-    out_dir = _run_dir(spark, "train_with_name_clusters", data_dir, params, spec, str(k))
+    out_dir = run_dir(spark, "train_with_name_clusters", data_dir, params, spec, str(k))
     train, _ = prepare_features(spark, data_dir, out_dir, spec, params)
     clusters = name_clusters(Inputs(spark, data_dir).products, k=k)
     with_cluster = train.join(bounded_broadcast(clusters), "product_id", "left").withColumn(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weekcast.functions.columns import fold_index, holdout_flag, is_labelled, log_demand
 from weekcast.operators import features as feat
@@ -84,9 +85,8 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     return sinks.read_partitioned(spark, out_dir, feature_table_schema()).select(*FEATURE_TABLE_COLUMNS)
 
 
-def feature_table_schema():
-    from pyspark.sql import types as T
-
+def feature_table_schema() -> T.StructType:
+    """Columns of the stored feature table, with the partition column last."""
     long_keys = {"product_id", "client_id", "route_id", "depot_id"}
     fields = [T.StructField("role", T.StringType()), T.StructField("id", T.LongType())]
     for c in KEY_FEATURES:
