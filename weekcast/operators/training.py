@@ -43,6 +43,9 @@ def regressor(params: BoostingParams) -> GBTRegressor:
         minInstancesPerNode=params.min_rows_per_leaf,
         maxBins=params.max_bins,
         seed=params.seed,
+        # Cutting the lineage of the running predictions every 10 rounds pays off
+        # for long runs; with 10 rounds or fewer it would only write the last one.
+        checkpointInterval=10 if params.trees > 10 else -1,
     )
 
 
