@@ -33,8 +33,21 @@ def units_from_score(score: str = "score") -> Column:
 def week_start(week: Column | str) -> Column:
     """First instant (no time zone) of a week number."""
     w = F.col(week) if isinstance(week, str) else week
-    anchor = F.lit(ANCHOR_START).cast("timestamp_ntz")
-    return F.timestamp_add("DAY", (w - F.lit(ANCHOR_WEEK)) * F.lit(WEEK_DAYS), anchor)
+    return F.timestamp_add("DAY", (w - F.lit(ANCHOR_WEEK)) * F.lit(WEEK_DAYS), anchor_start())
+
+
+def anchor_start() -> Column:
+    """The anchor week's first instant as a wall-clock timestamp, whatever the session time zone."""
+    return F.lit(ANCHOR_START.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+def as_utc_instant(wall_clock: Column) -> Column:
+    """Read a wall-clock timestamp as UTC, independent of the session time zone.
+
+    Event-time windows need instants; casting would apply the session zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock))
 
 
 def row_fraction(cols: list[str] | tuple[str, ...], salt: str) -> Column:

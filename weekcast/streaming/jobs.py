@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from weekcast.functions.columns import is_labelled, week_start
+from weekcast.functions.columns import as_utc_instant, is_labelled, week_start
 from weekcast.operators.segments import attach_segment
 from weekcast.sources.ingest import validate_deliveries
 from weekcast.spec import WEEK_DAYS
@@ -138,7 +138,7 @@ def start_week_close(
     if close is None:
         raise ValueError("lateness_days must be a whole number of weeks")
     tagged = rows.withColumn("_close", close).withColumn(
-        "event_ts", F.greatest(F.col("recorded_at"), week_start("week")).cast("timestamp")
+        "event_ts", as_utc_instant(F.greatest(F.col("recorded_at"), week_start("week")))
     )
     late = tagged.where(F.col("recorded_at") >= F.col("_close")).drop("_close", "event_ts")
     # Every row goes through the watermark, so late rows move it forward too. A
@@ -152,7 +152,7 @@ def start_week_close(
             F.count(F.when(is_labelled(), F.lit(1))).alias("on_time_rows"),
             F.coalesce(F.sum(F.when(is_labelled(), F.col("demand").cast("long"))), F.lit(0)).alias("on_time_demand"),
         )
-        .where(F.col("window.start") == week_start("week").cast("timestamp"))
+        .where(F.col("window.start") == as_utc_instant(week_start("week")))
         .select("segment", "week", "on_time_rows", "on_time_demand")
     )
     q_closed = (
