@@ -47,3 +47,21 @@ def odd_dir():
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(R, name)(spark, odd_dir)
     assert_same_rows(df, duck(odd_dir), reference_sql(name))
+
+
+def test_state_label_variants_by_brute_force(spark, sf01):
+    """norm_key: NFKD, drop combining marks, upper-case, keep A-Z and 0-9."""
+    import re
+    import unicodedata
+
+    import duckdb
+
+    labels = duckdb.sql(f"SELECT state FROM '{sf01}/depot_towns.parquet'").fetchall()
+    groups = {}
+    for (label,) in labels:
+        key = "".join(c for c in unicodedata.normalize("NFKD", label) if not unicodedata.combining(c))
+        key = re.sub("[^A-Z0-9]", "", key.upper())
+        groups.setdefault(key, []).append(label)
+    want = {k: (sorted(set(v)), len(v)) for k, v in groups.items() if len(set(v)) >= 2}
+    got = {r["norm_key"]: (list(r["labels"]), r["depots"]) for r in R.state_label_variants(spark, sf01).collect()}
+    assert got == want

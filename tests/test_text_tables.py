@@ -36,3 +36,17 @@ def test_segment_scan_and_preview(spark, tmp_path):
     one = read_segment(spark, str(tmp_path / "t"), "SÚR, D.C.")
     assert one.count() == 25
     assert [r["id"] for r in preview_rows(one, "id", 3).collect()] == [1, 3, 5]
+
+
+def test_single_csv_file(spark, tmp_path):
+    from weekcast.sources.sinks import write_single_csv
+
+    df = spark.createDataFrame([(i, i / 10) for i in range(100)], "id long, demand double").repartition(4)
+    target = tmp_path / "out.csv"
+    write_single_csv(df, str(target))
+    write_single_csv(df, str(target))
+    assert target.is_file()
+    lines = target.read_text(encoding="utf-8").splitlines()
+    assert lines[0] == "id,demand" and len(lines) == 101
+    # The local file system keeps a hidden checksum file beside each file.
+    assert [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == ["out.csv"]

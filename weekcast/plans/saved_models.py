@@ -146,8 +146,8 @@ def export_submission(spark: SparkSession, data_dir: str, out_dir: str | None =
     check = export.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("ids")).first()
     if check["n"] != check["ids"]:
         raise ValueError(f"{check['n'] - check['ids']} forecast ids appear more than once")
-    sinks.write_single_csv(export, f"{out_dir}/submission")
-    return spark.read.schema("id BIGINT, demand DOUBLE").option("header", True).csv(f"{out_dir}/submission")
+    sinks.write_single_csv(export, f"{out_dir}/submission.csv")
+    return spark.read.schema("id BIGINT, demand DOUBLE").option("header", True).csv(f"{out_dir}/submission.csv")
 
 
 def forecast_sanity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,15 +35,31 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:
-    """One comma-separated UTF-8 file with a header, replacing any earlier one.
+    """Write one comma-separated UTF-8 file with a header at ``path``, replacing any earlier one.
 
     Only the final, narrow projection is gathered into one task; everything
-    before it runs at full parallelism.
+    before it runs at full parallelism. The part file is written to a
+    staging folder next to ``path`` and then moved into place.
     """
+    spark = df.sparkSession
+    staging = f"{path}._staging"
     (
         df.repartition(1)
         .write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
-        .csv(path)
+        .csv(staging)
     )
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    Path = jvm.org.apache.hadoop.fs.Path
+    fs = Path(staging).getFileSystem(conf)
+    parts = [s.getPath() for s in fs.listStatus(Path(staging)) if s.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+    target = Path(path)
+    if fs.exists(target):
+        fs.delete(target, False)
+    if not fs.rename(parts[0], target):
+        raise RuntimeError(f"could not move the export into {path}")
+    fs.delete(Path(staging), True)
