@@ -172,32 +172,43 @@ def feature_vector(feature_names: str, columns) -> F.Column:
     return F.expr(f"transform({feature_names}, n -> CASE n {cases} END)")
 
 
-def score_with_trees(rows: DataFrame, models: DataFrame, feature_columns, key: str = "id") -> DataFrame:
-    """Add ``score`` (base score plus one leaf per tree) to rows of segments with a usable model.
+class PreparedTrees:
+    """Usable current models, ready for scoring: metadata, node table and walk depth.
 
-    ``rows`` needs ``key`` (unique), ``segment`` and the feature columns.
-    Rows of segments without a usable model are dropped.
+    Built once (the node table is written to the checkpoint folder) and
+    reused by every scoring call, e.g. both weeks of a recursive forecast or
+    every micro-batch of a stream.
     """
-    usable = cut_lineage(models.where(F.col("usable")))
-    meta = bounded_broadcast(
-        usable.select(
-            "segment",
-            "model_key",
-            "feature_names",
-            "missing_value",
-            "base_score",
-            F.size("trees").alias("n_trees"),
+
+    def __init__(self, models: DataFrame):
+        usable = cut_lineage(models.where(F.col("usable")))
+        self.meta = bounded_broadcast(
+            usable.select(
+                "segment",
+                "model_key",
+                "feature_names",
+                "missing_value",
+                "base_score",
+                F.size("trees").alias("n_trees"),
+            )
         )
-    )
-    depth = tree_table(usable).agg(F.max("depth"), F.min("depth")).first()
-    if depth[1] is not None and depth[1] < 0:
-        raise ValueError("a usable model holds a tree that is not reachable from its root")
-    max_depth = int(depth[0] or 0)
+        depth = tree_table(usable).agg(F.max("depth")).first()[0]
+        self.max_depth = int(depth or 0)
+        self.nodes = bounded_broadcast(cut_lineage(node_table(usable)), MAX_NODE_ROWS)
 
-    nodes = bounded_broadcast(cut_lineage(node_table(usable)), MAX_NODE_ROWS)
 
+def score_with_trees(rows: DataFrame, models, feature_columns, key: str = "id") -> DataFrame:
+    """Add ``score`` (base score plus one leaf per tree) to rows of segments with a usable model.
+
+    ``rows`` needs ``key`` (unique), ``segment`` and the feature columns;
+    ``models`` is the output of :func:`current_models` or a
+    :class:`PreparedTrees`. Rows of segments without a usable model are
+    dropped.
+    """
+    prepared = models if isinstance(models, PreparedTrees) else PreparedTrees(models)
+    nodes = prepared.nodes
     walk = (
-        rows.join(meta, "segment", "inner")
+        rows.join(prepared.meta, "segment", "inner")
         .select(
             F.col(key),
             "model_key",
@@ -208,7 +219,7 @@ def score_with_trees(rows: DataFrame, models: DataFrame, feature_columns, key: s
         )
         .withColumn("node", F.lit(0))
     )
-    for _ in range(max_depth):
+    for _ in range(prepared.max_depth):
         step = walk.join(nodes, ["model_key", "tree", "node"], "left")
         x = F.element_at("x", F.col("feature") + 1)
         goes_left = (

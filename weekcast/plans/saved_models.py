@@ -72,10 +72,16 @@ def segments_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_tree_scorer(models: DataFrame, key: str = "id"):
-    """A forecast scorer backed by the saved ensembles of each segment."""
+    """A forecast scorer backed by the saved ensembles of each segment.
+
+    The models are prepared on first use and reused by every later call.
+    """
+    prepared = []
 
     def score(rows: DataFrame) -> DataFrame:
-        return tr.score_with_trees(rows, models, FEATURES, key=key)
+        if not prepared:
+            prepared.append(tr.PreparedTrees(models))
+        return tr.score_with_trees(rows, prepared[0], FEATURES, key=key)
 
     return score
 
