@@ -49,9 +49,10 @@ def backtest_week9(spark: SparkSession, data_dir: str, params: BoostingParams =
     out_dir = run_dir(spark, "backtest_week9", data_dir, params, ForecastSpec())
     sinks.write_partitioned(table, f"{out_dir}/rows", "segment")
     stored = sinks.read_partitioned(spark, f"{out_dir}/rows", table.schema)
-    fit_rows = with_holdout_and_fold(stored.where(F.col("role") == "train"), params.holdout_fraction, params.folds)
+    # The backtest scores the withheld week itself, so every week-8 row is fitted on.
+    fit_rows = with_holdout_and_fold(stored.where(F.col("role") == "train"), 0.0, params.folds)
     fits = tr.fit_segments(
-        fit_rows.withColumn("is_holdout", F.lit(False)),
+        fit_rows,
         sorted(r[0] for r in stored.where(F.col("role") == "train").select("segment").distinct().collect()),
         params,
         with_cv=False,
