@@ -6,15 +6,23 @@ with ids, counts and digests, small enough to compare or join.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from weekcast.llm import quality
+from weekcast.llm import bpe, quality, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A vocabulary file in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the verdict of the quality rules for every document."""
     judged = quality.judge(_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -29,3 +37,20 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "broken_rules",
     )
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near duplicates it belongs to."""
+    found = simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4, distance=4)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    encoded = bpe.encode(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
