@@ -7,11 +7,13 @@ with ids, counts and digests, small enough to compare or join.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import bpe, quality, simhash
+from weekcast.llm import bpe, language, quality, simhash, token_files, toxicity
+from weekcast.sources.storage import shared_root
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +25,11 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _fold(folds: int) -> Column:
+    """A fold for every document that depends on its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the verdict of the quality rules for every document."""
     judged = quality.judge(_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -54,3 +61,27 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, then read back where each document lies and a checksum of its ids."""
+    path = f"{shared_root(spark)}/weekcast/llm/token-files-{uuid.uuid4().hex}"
+    token_files.write(_table(spark, data_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"))
+    return token_files.checksums(spark, path)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document by a model fitted on two of three folds."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = _fold(3) == 1
+    model = language.fit(documents.where(~held_out))
+    return language.predict(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document by a model fitted on three of four folds of the labelled ones."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _fold(4) == 2
+    labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit_sample(documents.join(labels, "doc_id"))
+    return toxicity.score(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
