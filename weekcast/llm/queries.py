@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import bpe, language, quality, simhash, token_files, toxicity
+from weekcast.llm import bpe, language, quality, repeats, simhash, token_files, toxicity
 from weekcast.sources.storage import shared_root
 
 
@@ -85,3 +85,16 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
     model = toxicity.fit_sample(documents.join(labels, "doc_id"))
     return toxicity.score(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages of 50 bytes that earlier documents have are cut."""
+    cut = repeats.remove_repeats(_table(spark, data_dir, "documents"), length=50)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -19,3 +19,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_root(spark)}/weekcast/llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(df: DataFrame) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It deletes them when their plans are collected as garbage in the driver,
+    which can take until long after a job's disks are full.
+    """
+    df.sparkSession.sparkContext._jvm.System.gc()
