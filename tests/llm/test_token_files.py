@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -51,7 +52,7 @@ def test_words_are_relearned_when_the_memory_is_full(tokenizer_file, monkeypatch
     library = Tokenizer.from_file(tokenizer_file)
     for text in ["a b c d e f", "g h a b", "a b c d e f g h i j", "z a"] * 2:
         want = library.encode(text, add_special_tokens=False).ids + [0]
-        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == want
+        assert np.frombuffer(encoder.encode(pa.array([text]))[0], "<u2").tolist() == want
 
 
 @pytest.mark.parametrize("top", [0, 3, 1_000, 10**7])

@@ -11,22 +11,30 @@ any store Spark can write to can hold them, and a failed task leaves none behind
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
+
+from weekcast.llm.bpe import byte_characters
 
 #: A block is closed once it has this many ids.
 BLOCK_TOKENS = 1 << 20
+TEXTS_AT_ONCE = 2_000
 #: Distinct words whose ids a task keeps at hand.
 WORDS_KEPT = 1_000_000
 END_ID = 0
+#: Letters, then signs that are neither letters, digits nor apostrophes, which could begin a contraction.
+_PLAIN_WORD = regex.compile(r"(\p{L}+)([^\p{L}\p{N}\s\p{White_Space}'\0]*)")
 SCHEMA = (
     "part int, before long, n_tokens long, doc_ids array<long>, id_bytes int, ids binary,"
     " low_width int, low binary, high binary, every_256th binary"
@@ -89,6 +97,14 @@ class TextEncoder:
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.end = self._pack([END_ID])
+        # The same model behind a splitter that takes words apart where it is told to.
+        self.words = Tokenizer.from_file(path)
+        line_break = byte_characters()[ord("\n")]
+        self.words.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.Split(line_break, "isolated"), pre_tokenizers.Split("\0", "removed")]
+        )
+        self.characters = {b: c for b, c in enumerate(byte_characters()) if b}
+        (self.line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes | None] = {}
 
     def _pack(self, ids: list[int]) -> bytes:
@@ -98,32 +114,62 @@ class TextEncoder:
         return [self._pack(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
+        """Encode new words, each with the space before it.
+
+        Most are letters with or without punctuation after them. Their parts are
+        plain to see, so they go to the model in one text, already in the
+        model's characters, with a line break after each word.
+        """
         if len(self.known) + len(words) > WORDS_KEPT:
             self.known.clear()
-        plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
         self.known.update(dict.fromkeys(words))
+        plain = [m for m in map(_PLAIN_WORD.fullmatch, words) if m]
         for at in range(0, len(plain), 10_000):
             part = plain[at : at + 10_000]
-            self.known.update(zip(part, self._encode([" " + w for w in part])))
-
-    def encode(self, text: str | None) -> bytes:
-        """The packed ids of a text and the end id."""
-        if not text:
-            return self.end
-        first, *words = text.split(" ")
-        known = self.known
-        try:
-            found = list(map(known.__getitem__, words))
-        except KeyError:
-            self._learn(set(words).difference(known) if len(known) < WORDS_KEPT else set(words))
-            found = [known[w] if w in known else None for w in words]
-        if None in found or not first or first[-1].isspace() or any(s in text for s in self.special):
-            return self._encode([text])[0] + self.end
-        return b"".join([self._encode([first])[0], *found, self.end])
+            text = "".join([f" {m[1]}\0{m[2]}\n" for m in part])
+            text = text.encode("utf-8").decode("latin-1").translate(self.characters)
+            ids = np.array(self.words.encode_batch_fast([text], add_special_tokens=False)[0].ids, f"<u{self.id_bytes}")
+            ends = np.flatnonzero(ids == self.line_break)
+            packed, start = ids.tobytes(), 0
+            for m, end in zip(part, (ends * self.id_bytes).tolist()):
+                self.known[m[0]] = packed[start:end]
+                start = end + self.id_bytes
+        others = words.difference(m[0] for m in plain)
+        others = [w for w in others if w and not w[0].isspace() and not w[-1].isspace()]
+        self.known.update(zip(others, self._encode([" " + w for w in others])))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """For each text its packed ids and the end id; a null text is empty."""
+        texts = pc.fill_null(texts, "")
+        split = pc.split_pattern(texts, " ")
+        edges = split.offsets.to_numpy() - split.offsets[0].as_py()
+        start = edges[:-1]
+        words = split.flatten().dictionary_encode()
+        distinct, at = words.dictionary.to_pylist(), words.indices.to_numpy().astype(np.int64)
+        new = {w for w in distinct if w not in self.known}
+        if new:
+            self._learn(new)
+        packed = [self.known.get(w) for w in distinct]
+        # A text's first word has no space before it.
+        opening = self._encode([distinct[k] for k in at[start]])
+        whole = np.array([p is None for p in packed], bool)[at]
+        whole = np.logical_or.reduceat(whole, start) if len(start) else whole
+        for name in self.special:
+            whole |= pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
+        at[start] = len(packed) + np.arange(len(start))
+        ids = pa.array(packed + opening, pa.large_binary()).take(pa.array(at))
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[edges].tolist()
+        data = ids.buffers()[2] or b""
+        out = [data[a:b] for a, b in zip(ends, ends[1:])]
+        for k in np.flatnonzero(whole).tolist():
+            out[k] = self._encode([texts[k].as_py()])[0]
+        return [bytes(ids) + self.end for ids in out]
 
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> TextEncoder:
+    # A task has one core; threads of the library's own would only compete with other tasks.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(path)
 
 
@@ -159,14 +205,16 @@ def write(documents: DataFrame, path: str, tokenizer_file: str, doc_id: str = "d
             return pa.RecordBatch.from_pylist([row], _arrow_schema())
 
         for batch in batches:
-            for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                names.append(name)
-                ids.append(encoder.encode(value.as_py()))
-                size += len(ids[-1]) // encoder.id_bytes
-                if size >= BLOCK_TOKENS:
-                    yield block()
-                    before += size
-                    ids, names, size = [], [], 0
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                for name, packed in zip(some.column(0).to_pylist(), encoder.encode(some.column(1))):
+                    names.append(name)
+                    ids.append(packed)
+                    size += len(packed) // encoder.id_bytes
+                    if size >= BLOCK_TOKENS:
+                        yield block()
+                        before += size
+                        ids, names, size = [], [], 0
         if ids:
             yield block()
 
