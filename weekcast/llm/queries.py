@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import bpe, language, quality, repeats, simhash, token_files, toxicity
+from weekcast.llm import bpe, decontaminate, language, quality, repeats, simhash, token_files, toxicity
 from weekcast.sources.storage import shared_root
 
 
@@ -98,3 +98,17 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document are benchmark passages, and of which items."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_passages(documents, _table(spark, data_dir, "benchmark"), window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
