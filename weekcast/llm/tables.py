@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ def release_shuffles(df: DataFrame) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 
     It deletes them when their plans are collected as garbage in the driver,
-    which can take until long after a job's disks are full.
+    first by Python and then by the JVM, which can take until long after a
+    job's disks are full.
     """
+    gc.collect()
     df.sparkSession.sparkContext._jvm.System.gc()
