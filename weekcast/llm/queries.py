@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import bpe, decontaminate, language, quality, repeats, simhash, token_files, toxicity
+from weekcast.llm import bpe, decontaminate, language, licenses, quality, repeats, simhash, token_files, toxicity
 from weekcast.sources.storage import shared_root
 
 
@@ -112,3 +112,9 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    found = licenses.find_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "licenses", "license_sentences")
