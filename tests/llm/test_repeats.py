@@ -50,11 +50,10 @@ def test_same_spans_as_looking_up_every_string(spark, monkeypatch, length):
     monkeypatch.setattr(repeats, "PACK_BYTES", 3_000)
     monkeypatch.setattr(repeats, "_SLICE", 700)
     rows = corpus(length)
-    docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, pack int").repartition(3)
-    got = [
-        (r.doc_id, [(s.start, s.end) for s in r.spans], bytes(r.kept))
-        for r in repeats.remove_repeats(docs, length).collect()
-    ]
+    docs = spark.createDataFrame([(i, t, f"p{i}", 1) for i, t in rows], "doc_id long, text string, pack string, kept int")
+    found = repeats.remove_repeats(docs.repartition(3), length).collect()
+    assert all(r.pack == f"p{r.doc_id}" for r in found)
+    got = [(r.doc_id, [(s.start, s.end) for s in r.spans], bytes(r.kept)) for r in found]
     assert sorted(got) == plain_repeats(rows, length)
 
 

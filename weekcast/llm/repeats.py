@@ -29,6 +29,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weekcast.llm.tables import release_shuffles, stored
 
@@ -149,7 +150,7 @@ def _signed(a: np.ndarray) -> pa.Array:
 
 
 def _each_pack(
-    packs: DataFrame, length: int, work: Callable[[_Pack, dict], dict[str, pa.Array]], schema: str
+    packs: DataFrame, length: int, work: Callable[[_Pack, dict], dict[str, pa.Array]], schema: str | T.StructType
 ) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,33 +173,49 @@ def _column(value: pa.Scalar, field: str | None = None) -> np.ndarray:
 
 
 def _pack_up(documents: DataFrame) -> DataFrame:
-    """Texts as UTF-8, some megabytes to a row."""
+    """Ids, texts as UTF-8 and the struct ``others`` of ``documents``, some megabytes to a row."""
+    schema = (
+        T.StructType()
+        .add("pack", T.LongType())
+        .add("doc_ids", T.ArrayType(T.LongType()))
+        .add("sizes", T.ArrayType(T.IntegerType()))
+        .add("data", T.BinaryType())
+        .add("others", T.ArrayType(documents.schema["others"].dataType))
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze, number = zstandard.ZstdCompressor(level=1), TaskContext.get().partitionId() << 32
         ids: list[int] = []
         texts: list[bytes] = []
+        others: list[pa.Array] = []
         size = 0
 
         def row() -> pa.RecordBatch:
-            columns = [[number], [ids], [list(map(len, texts))], [squeeze.compress(b"".join(texts))]]
-            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, kinds)], ["pack", "doc_ids", "sizes", "data"]
-            )
+            rest = pa.concat_arrays(others)
+            values = [
+                pa.array([number]),
+                pa.array([ids], pa.list_(pa.int64())),
+                pa.array([list(map(len, texts))], pa.list_(pa.int32())),
+                pa.array([squeeze.compress(b"".join(texts))], pa.binary()),
+                pa.ListArray.from_arrays(pa.array([0, len(rest)], pa.int32()), rest),
+            ]
+            return pa.RecordBatch.from_arrays(values, schema.names)
 
         for batch in batches:
-            for i, t in zip(batch.column(0).to_pylist(), batch.column(1)):
+            rest, start = batch.column(2), 0
+            for k, (i, t) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1)), start=1):
                 ids.append(_NO_ID if i is None else i)
                 texts.append(t.as_buffer().to_pybytes() if t.is_valid else b"")
                 size += len(texts[-1])
                 if size >= PACK_BYTES:
+                    others.append(rest[start:k])
                     yield row()
-                    ids, texts, size, number = [], [], 0, number + 1
+                    ids, texts, others, size, number, start = [], [], [], 0, number + 1, k
+            others.append(rest[start:])
         if ids:
             yield row()
 
-    return documents.mapInArrow(run, "pack long, doc_ids array<long>, sizes array<int>, data binary")
+    return documents.mapInArrow(run, schema)
 
 
 def _shared_anchors(packs: DataFrame, length: int) -> DataFrame:
@@ -323,29 +340,46 @@ def _cut(packs: DataFrame, length: int) -> DataFrame:
             "doc_id": pa.array([None if i == _NO_ID else i for i in pack.ids.tolist()], pa.int64()),
             "spans": pa.array(spans, pa.list_(span)),
             "kept": pa.array(kept, pa.binary()),
+            "others": row["others"].values,
         }
 
-    return _each_pack(packs, length, work, "doc_id long, spans array<struct<start: int, end: int>>, kept binary")
+    span = T.StructType().add("start", T.IntegerType()).add("end", T.IntegerType())
+    schema = (
+        T.StructType()
+        .add("doc_id", T.LongType())
+        .add("spans", T.ArrayType(span))
+        .add("kept", T.BinaryType())
+        .add("others", packs.schema["others"].dataType.elementType)
+    )
+    return _each_pack(packs, length, work, schema)
 
 
 def remove_repeats(documents: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, spans, kept)`` for every row of ``documents``.
+    """``documents`` without their texts, with ``spans`` and ``kept``.
 
     ``spans`` are the maximal runs of UTF-8 bytes covered by strings of
     ``length`` bytes that also begin in a document with a smaller id, and
     ``kept`` are the other bytes. Strings are judged on the input, so what one
     document loses still counts for later ones. Null and empty texts have no
     spans. Rows with equal ids do not count as each other's repeats; rows
-    without an id come after all others. Other columns are ignored.
+    without an id come after all others. Existing columns of these names are
+    replaced, the others are carried along.
     """
     if length < 16:
         raise ValueError("repeats shorter than 16 bytes are not supported")
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    packs = stored(_pack_up(rows), "packs")
+    others = [F.col(f"`{c}`") for c in documents.columns if c not in (doc_id, text, "doc_id", "spans", "kept")]
+    rows = documents.select(
+        F.col(doc_id).cast("long").alias("doc_id"),
+        F.col(text).alias("text"),
+        F.struct(*others, F.lit(True).alias("_row")).alias("others"),
+    )
+    whole = stored(_pack_up(rows), "packs")
+    packs = whole.drop("others")
     anchors = stored(_shared_anchors(packs, length), "shared-anchors")
     release_shuffles(packs)
     stretches = stored(_stretches(packs.join(anchors, "pack"), length), "stretch-owners")
     release_shuffles(packs)
     windows = stored(_windows(packs.join(stretches, "pack"), length), "window-owners")
     release_shuffles(packs)
-    return _cut(packs.join(stretches, "pack", "left").join(windows, "pack", "left"), length)
+    cut = _cut(whole.join(stretches, "pack", "left").join(windows, "pack", "left"), length)
+    return cut.select("doc_id", "others.*", "spans", "kept").drop("_row")
