@@ -11,8 +11,9 @@ than to the corpus:
   a window of ``length`` bytes. Equal windows have equal anchors, so a window
   whose anchor is unique is unique itself.
 * Neighbouring windows with the same anchor form one stretch, which is compared
-  as a whole. Only stretches whose anchor also occurs in other stretches are
-  taken apart into windows, each named by its pair of prefixes.
+  as a whole. Every window reaches some way beyond its anchor to the left or to
+  the right; only where a prefix that is longer by that much also occurs in
+  other stretches are these windows compared, each named by its pair of prefixes.
 
 Documents are handled in packs of a few megabytes. A pack reports every name at
 most once, so a passage that a third of all documents share is no heavier than
@@ -77,12 +78,15 @@ class _Pack:
 
     def __init__(self, row: dict, length: int) -> None:
         self.length, self.prefix = length, -(-length * 3 // 5)
+        # A window begins at least ``left`` bytes before its anchor, or ends at least ``right`` bytes after it.
+        self.left = -(-(length - self.prefix) // 2)
+        self.right = length - self.prefix - self.left + 1
         self.data = np.frombuffer(zstandard.decompress(row["data"]), np.uint8)
         self.ids = np.array(row["doc_ids"], np.int64)
         self.ends = np.cumsum(np.array(row["sizes"], np.int64))
 
     def slices(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Slice start and prefix names, then for each stretch its first and last window, anchor and document id."""
+        """Slice start and prefix names, then for each stretch its first and last window, its anchor and document id."""
         n, length = len(self.data), self.length
         broken = np.zeros(n + 1, bool)
         for end in self.ends.tolist():
@@ -98,7 +102,7 @@ class _Pack:
             whole = ~cut[first]
             first, last = first[whole], last[whole]
             ids = self.ids[np.searchsorted(self.ends, at + first, side="right")]
-            yield at, names, first, last, names[anchor[first]], ids
+            yield at, names, first, last, anchor[first], ids
 
     def stretch_names(self, names: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Two names for the whole text of each stretch: three prefixes cover it."""
@@ -106,6 +110,15 @@ class _Pack:
         parts = names[first], names[(first + end) // 2], names[end] + (end - first).astype(np.uint64)
         return tuple(_pair(_pair(parts[0], parts[1], by), parts[2], by) for by in (_A, _C))
 
+    def longer_names(
+        self, names: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Names of the anchor's prefix extended to the left and to the right; 0 where no window reaches so far."""
+        before, after = np.maximum(anchor - self.left, 0), np.minimum(anchor + self.right, len(names) - 1)
+        left = np.where(first <= anchor - self.left, _pair(names[before], names[anchor]), 0)
+        right = np.where(last > anchor - self.left, _pair(names[anchor], names[after], _C), 0)
+        return left, right
+
     def windows(self, names: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pair of prefix names that makes up each window."""
         return names[at], names[at + self.length - self.prefix]
@@ -222,7 +235,7 @@ def _shared_anchors(packs: DataFrame, length: int) -> DataFrame:
     """``(pack, anchors)``: the names of anchors that occur in several documents."""
 
     def work(pack: _Pack, row: dict) -> dict[str, pa.Array]:
-        found = [(anchor, ids) for *_, anchor, ids in pack.slices()]
+        found = [(names[anchor], ids) for _, names, _, _, anchor, ids in pack.slices()]
         if not found:
             return {}
         (names,), _, several = _distinct([np.concatenate([f[0] for f in found])], np.concatenate([f[1] for f in found]))
@@ -247,24 +260,31 @@ def _stretches(packs: DataFrame, length: int) -> DataFrame:
     def work(pack: _Pack, row: dict) -> dict[str, pa.Array]:
         shared, found = _Lookup(_column(row["anchors"]).view(np.uint64)), []
         for _, names, first, last, anchor, ids in pack.slices():
-            (known,) = shared.find(anchor)
-            found.append((*pack.stretch_names(names, first[known], last[known]), anchor[known], ids[known]))
-        name, other, anchor, ids = map(np.concatenate, zip(*found))
-        keys, ids, _ = _distinct([name, other, anchor], ids)
-        columns = {k: _signed(v) for k, v in zip(("name", "other", "anchor"), keys)}
+            (known,) = shared.find(names[anchor])
+            first, last, anchor = first[known], last[known], anchor[known]
+            found.append(
+                (*pack.stretch_names(names, first, last), *pack.longer_names(names, first, last, anchor), ids[known])
+            )
+        *keys, ids = map(np.concatenate, zip(*found))
+        keys, ids, _ = _distinct(keys, ids)
+        columns = {k: _signed(v) for k, v in zip(("name", "other", "left", "right"), keys)}
         return columns | {"doc_id": pa.array(ids), "pack": pa.array(np.full(len(ids), row["pack"].as_py()))}
 
     stretches = stored(
-        _each_pack(packs, length, work, "name long, other long, anchor long, doc_id long, pack long")
-        .groupBy("name", "other", "anchor")
+        _each_pack(packs, length, work, "name long, other long, left long, right long, doc_id long, pack long")
+        .groupBy("name", "other", "left", "right")
         .agg(F.min("doc_id").alias("first_id"), F.collect_set("pack").alias("packs")),
         "stretches",
     )
-    contested = stored(stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "contested-anchors")
+    release_shuffles(packs)
+    judged = stretches
+    for side in ("left", "right"):
+        several = stretches.where(f"{side} != 0").groupBy(side).agg(F.count("*").alias("n")).where("n > 1")
+        several = stored(several.select(side, F.lit(True).alias(f"open_{side}")), f"open-{side}")
+        judged = judged.join(several, side, "left")
+    opened = [F.coalesce(f"open_{side}", F.lit(False)).alias(f"open_{side}") for side in ("left", "right")]
     return (
-        stretches.join(contested, "anchor", "left")
-        .select(F.explode("packs").alias("pack"), F.struct("name", "first_id", F.col("n").isNotNull().alias("contested")))
-        .toDF("pack", "stretch")
+        judged.select(F.explode("packs").alias("pack"), F.struct("name", "first_id", *opened).alias("stretch"))
         .groupBy("pack")
         .agg(F.collect_list("stretch").alias("stretches"))
     )
@@ -272,22 +292,26 @@ def _stretches(packs: DataFrame, length: int) -> DataFrame:
 
 def _known_stretches(row: dict) -> _Lookup:
     value = row["stretches"]
-    return _Lookup(*(_column(value, f) for f in ("name", "first_id", "contested")))
+    return _Lookup(*(_column(value, f) for f in ("name", "first_id", "open_left", "open_right")))
 
 
 def _judge(pack: _Pack, known: _Lookup) -> Iterator[tuple]:
     """Per slice: stretches that an earlier document has, and windows to be compared one by one."""
-    for at, names, first, last, _, ids in pack.slices():
-        found, first_id, contested = known.find(pack.stretch_names(names, first, last)[0].view(np.int64))
-        first, last, ids = first[found], last[found], ids[found]
-        repeated = ids > first_id
-        open_ = ~repeated & contested.astype(bool)
-        windows, own = _spread(first[open_], last[open_])
-        yield at, first[repeated], last[repeated], windows, ids[open_][own], pack.windows(names, windows)
+    for at, names, first, last, anchor, ids in pack.slices():
+        found, first_id, left, right = known.find(pack.stretch_names(names, first, last)[0].view(np.int64))
+        first, last, anchor, ids = first[found], last[found], anchor[found], ids[found]
+        repeated, turn = ids > first_id, anchor - pack.left
+        parts = []
+        for own, a, b in ((left, first, np.minimum(last, turn)), (right, np.maximum(first, turn + 1), last)):
+            own = own.astype(bool) & ~repeated & (a <= b)
+            windows, which = _spread(a[own], b[own])
+            parts.append((windows, ids[own][which]))
+        windows, owners = (np.concatenate(p) for p in zip(*parts))
+        yield at, first[repeated], last[repeated], windows, owners, pack.windows(names, windows)
 
 
 def _windows(packs: DataFrame, length: int) -> DataFrame:
-    """``(pack, windows)``: for each window in contested stretches, if several documents have it, the first that does."""
+    """``(pack, windows)``: for each window in open stretches, if several documents have it, the first that does."""
 
     def work(pack: _Pack, row: dict) -> dict[str, pa.Array]:
         found = [(*names, ids) for *_, ids, names in _judge(pack, _known_stretches(row))]
