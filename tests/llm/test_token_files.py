@@ -46,7 +46,7 @@ def test_round_trip(spark, tokenizer_file, tmp_path, monkeypatch):
         start += len(want)
 
 
-def test_words_are_relearned_when_the_memory_is_full(tokenizer_file, monkeypatch):
+def test_words_beyond_the_remembered_ones(tokenizer_file, monkeypatch):
     monkeypatch.setattr(token_files, "WORDS_KEPT", 5)
     encoder = token_files.TextEncoder(tokenizer_file)
     library = Tokenizer.from_file(tokenizer_file)

@@ -29,8 +29,8 @@ from weekcast.llm.bpe import byte_characters
 
 #: A block is closed once it has this many ids.
 BLOCK_TOKENS = 1 << 20
-TEXTS_AT_ONCE = 2_000
-#: Distinct words whose ids a task keeps at hand.
+TEXTS_AT_ONCE = 5_000
+#: Distinct words from which on a task remembers no more of them.
 WORDS_KEPT = 1_000_000
 END_ID = 0
 #: Letters, then signs that are neither letters, digits nor apostrophes, which could begin a contraction.
@@ -113,16 +113,14 @@ class TextEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [self._pack(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words, each with the space before it.
+    def _new(self, words: set[str]) -> dict[str, bytes | None]:
+        """Ids of new words, each with the space before it; None where they depend on the text around.
 
         Most are letters with or without punctuation after them. Their parts are
         plain to see, so they go to the model in one text, already in the
         model's characters, with a line break after each word.
         """
-        if len(self.known) + len(words) > WORDS_KEPT:
-            self.known.clear()
-        self.known.update(dict.fromkeys(words))
+        found: dict[str, bytes | None] = dict.fromkeys(words)
         plain = [m for m in map(_PLAIN_WORD.fullmatch, words) if m]
         for at in range(0, len(plain), 10_000):
             part = plain[at : at + 10_000]
@@ -132,11 +130,12 @@ class TextEncoder:
             ends = np.flatnonzero(ids == self.line_break)
             packed, start = ids.tobytes(), 0
             for m, end in zip(part, (ends * self.id_bytes).tolist()):
-                self.known[m[0]] = packed[start:end]
+                found[m[0]] = packed[start:end]
                 start = end + self.id_bytes
         others = words.difference(m[0] for m in plain)
         others = [w for w in others if w and not w[0].isspace() and not w[-1].isspace()]
-        self.known.update(zip(others, self._encode([" " + w for w in others])))
+        found.update(zip(others, self._encode([" " + w for w in others])))
+        return found
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """For each text its packed ids and the end id; a null text is empty."""
@@ -146,10 +145,12 @@ class TextEncoder:
         start = edges[:-1]
         words = split.flatten().dictionary_encode()
         distinct, at = words.dictionary.to_pylist(), words.indices.to_numpy().astype(np.int64)
-        new = {w for w in distinct if w not in self.known}
-        if new:
-            self._learn(new)
-        packed = [self.known.get(w) for w in distinct]
+        known = self.known
+        new = self._new({w for w in distinct if w not in known})
+        packed = [new[w] if w in new else known[w] for w in distinct]
+        # Frequent words come early, so those that no longer fit are rare ones.
+        if len(known) < WORDS_KEPT:
+            known.update(new)
         # A text's first word has no space before it.
         opening = self._encode([distinct[k] for k in at[start]])
         whole = np.array([p is None for p in packed], bool)[at]
