@@ -124,6 +124,9 @@ def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
         _repeated_words(w, h, F.col("_ordered")).cast("long").alias("n_repeat_words"),
         F.size(F.filter(w, lambda x: F.lower(x).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
     )
+    # Always true. A filter on the statistics would otherwise be moved ahead of them and compute them again, several
+    # times over: the optimizer leaves filters behind columns that are not deterministic.
+    counted = counted.withColumn("n_words", F.when(F.monotonically_increasing_id() >= 0, F.col("n_words")))
     return counted.withColumns(
         {
             "mean_word_chars": _per_word(F.col("word_chars")),
