@@ -17,11 +17,17 @@ from pyspark.sql import functions as F
 from weekcast.functions.text import normalize_name
 
 
-def name_clusters(products: DataFrame, k: int = 20, seed: int = 7, num_features: int = 1 << 14) -> DataFrame:
-    """``(product_id, cluster)`` for every product, cluster in ``0 .. k-1``."""
+def name_clusters(products: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
+    """``(product_id, cluster)`` for every product, cluster in ``0 .. k-1``.
+
+    Words are hashed into at least sixteen times as many slots as there are
+    distinct words, so that few share one however large the catalogue is.
+    """
     named = products.where(F.col("product_id").isNotNull()).select(
         "product_id", F.coalesce(normalize_name(F.col("product_name")), F.lit("")).alias("name")
     )
+    words = named.select(F.explode(F.regexp_extract_all("name", F.lit(r"\p{L}+"), F.lit(0)))).distinct().count()
+    num_features = max(1 << 14, 1 << (16 * words).bit_length())
     stages = [
         RegexTokenizer(inputCol="name", outputCol="words", pattern=r"\p{L}+", gaps=False, toLowercase=False),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),

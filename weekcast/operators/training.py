@@ -144,18 +144,17 @@ def cross_validate(rows: DataFrame, params: BoostingParams, features=FEATURES) -
 
 
 # Training rows per partition when a segment is spread for fitting.
-ROWS_PER_PARTITION = 5000
+ROWS_PER_PARTITION = 10_000
 
 
 def spread(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Hash-partition a segment's rows so its fit uses as many cores as its size warrants.
+    """Hash-partition a segment's rows into as many tasks as its size warrants, whatever the cluster.
 
     A small segment read from one file would otherwise be fitted by one
     task. Hashing the key columns keeps the layout, and so the sampled
     fits, the same from run to run.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n = max(1, min(cores, -(-n_rows // ROWS_PER_PARTITION)))
+    n = max(1, -(-n_rows // ROWS_PER_PARTITION))
     return rows.repartition(n, "client_id", "product_id", "route_id", "depot_id")
 
 

@@ -128,8 +128,8 @@ def rescore_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None
     """Forecast weeks 10 and 11 with the saved ensembles and store forecasts per segment.
 
     Segments that have requests but no usable model are written to a
-    ``missing_models`` table beside the forecasts. A rerun replaces only the
-    segment partitions it writes.
+    ``missing_models`` table beside the forecasts. A rerun replaces the stored
+    forecasts, also those of segments that no longer have requests.
     """
     inp = Inputs(spark, data_dir)
     out_dir = out_dir or job_dir(spark, "rescore_saved_models", data_dir)
@@ -137,14 +137,21 @@ def rescore_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None
     sinks.write_partitioned(forecasts, f"{out_dir}/forecasts", "segment")
     missing = segments_without_model(spark, data_dir).where(F.col("requests") > 0)
     sinks.write_table(missing, f"{out_dir}/missing_models")
-    return spark.read.parquet(f"{out_dir}/forecasts").select(*RESCORE_COLUMNS)
+    return sinks.read_partitioned(spark, f"{out_dir}/forecasts", forecasts.schema).select(*RESCORE_COLUMNS)
+
+
+def forecastable_ids(inp: Inputs) -> DataFrame:
+    """Ids of the requests whose segment has a usable saved model."""
+    segments = tr.current_models(inp.saved_models).where("usable").select("segment")
+    return attach_segment(inp.requests, inp.lookup).join(F.broadcast(segments), "segment", "left_semi").select("id")
 
 
 def export_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one CSV of ``id,demand`` with every stored forecast rounded to one decimal.
 
     Rounding is half away from zero on the shortest decimal form of the
-    double; negative forecasts are kept. Fails if an id appears twice.
+    double; negative forecasts are kept. Fails if an id appears twice, or if a
+    request whose segment has a usable model is missing.
     """
     out_dir = out_dir or job_dir(spark, "export_submission", data_dir)
     forecasts = rescore_saved_models(spark, data_dir, f"{out_dir}/rescore")
@@ -152,6 +159,9 @@ def export_submission(spark: SparkSession, data_dir: str, out_dir: str | None =
     check = export.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("ids")).first()
     if check["n"] != check["ids"]:
         raise ValueError(f"{check['n'] - check['ids']} forecast ids appear more than once")
+    missing = forecastable_ids(Inputs(spark, data_dir)).join(export, "id", "left_anti").count()
+    if missing:
+        raise ValueError(f"{missing} forecastable requests have no forecast")
     sinks.write_single_csv(export, f"{out_dir}/submission.csv")
     return spark.read.schema("id BIGINT, demand DOUBLE").option("header", True).csv(f"{out_dir}/submission.csv")
 

@@ -31,6 +31,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("holdout_rmse", T.DoubleType()),
         T.StructField("baseline_rmse", T.DoubleType()),
         T.StructField("metrics_json", T.StringType()),
+        T.StructField("training_data", T.StringType()),
     ]
 )
 
@@ -39,8 +40,12 @@ def model_path(root: str, segment: str) -> str:
     return f"{root}/models/{path_safe(segment)}"
 
 
-def save_model(spark: SparkSession, root: str, segment: str, model: PipelineModel, metrics: dict, metrics_json: str) -> str:
-    """Save (overwriting) one segment's model, then its manifest entry."""
+def save_model(spark: SparkSession, root: str, segment: str, model: PipelineModel, metrics: dict, metrics_json: str,
+               training_data: str = "") -> str:
+    """Save (overwriting) one segment's model, then its manifest entry.
+
+    ``training_data`` identifies the rows it was fitted on.
+    """
     path = model_path(root, segment)
     model.write().overwrite().save(path)
     row = (
@@ -53,6 +58,7 @@ def save_model(spark: SparkSession, root: str, segment: str, model: PipelineMode
         metrics.get("holdout_rmse"),
         metrics.get("baseline_rmse"),
         metrics_json,
+        training_data,
     )
     entry = spark.createDataFrame([row], MANIFEST_SCHEMA)
     entry.coalesce(1).write.mode("overwrite").parquet(f"{root}/manifest/{path_safe(segment)}")
@@ -73,11 +79,10 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/manifest")
 
 
-def saved_segments(spark: SparkSession, root: str) -> set[str]:
-    """Labels whose model and manifest entry are both present."""
-    labels = [r["segment"] for r in read_manifest(spark, root).select("segment", "model_path").collect()
-              if exists(spark, r["model_path"])]
-    return set(labels)
+def saved_segments(spark: SparkSession, root: str) -> dict[str, str]:
+    """Labels whose model and manifest entry are both present, with what identifies the training data."""
+    entries = read_manifest(spark, root).select("segment", "model_path", "training_data").collect()
+    return {r["segment"]: r["training_data"] for r in entries if exists(spark, r["model_path"])}
 
 
 def load_models(spark: SparkSession, root: str, segments) -> dict[str, PipelineModel]:

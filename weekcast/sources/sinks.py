@@ -1,24 +1,46 @@
 """Writers for the tables jobs publish.
 
-Partitioned writes use dynamic partition overwrite: a rerun replaces the
-partitions it writes and leaves the others alone, which makes every write
-repeatable after a failure.
+A partitioned write either replaces the whole table, or only a stated part of
+its partitions. Both clear partitions that get no new rows, so a rerun on
+changed input leaves the same table as a first run would.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weekcast.sources.storage import exists
 
-def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Write Parquet partitioned by ``partition_cols``, replacing only those partitions."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+
+def write_partitioned(df: DataFrame, path: str, partition_col: str, only: list[str] | None = None) -> None:
+    """Write Parquet partitioned by ``partition_col``, replacing the table.
+
+    With ``only``, these partition values are replaced and all others are left
+    alone; ``df`` must not hold others. Rows are gathered by partition before
+    writing, and adaptive execution splits the large ones, so the number of
+    files follows the data and not the number of tasks.
+    """
+    gathered = df.hint("rebalance", partition_col)
+    writer = gathered.write.mode("overwrite").partitionBy(partition_col)
+    if only is None or not exists(df.sparkSession, path):
+        writer.option("partitionOverwriteMode", "static").parquet(path)
+        return
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+    _clear(df, path, partition_col, only)
+
+
+def _clear(df: DataFrame, path: str, partition_col: str, values: list[str]) -> None:
+    """Empty those of the stored partitions that ``df`` has no rows for."""
+    spark = df.sparkSession
+    written = {r[0] for r in df.select(partition_col).distinct().collect()}
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    nothing = df.drop(partition_col).where(F.lit(False))
+    for value in values:
+        folder = f"{path}/{partition_col}={escape(str(value))}"
+        if value not in written and exists(spark, folder):
+            nothing.write.mode("overwrite").parquet(folder)
 
 
 def write_table(df: DataFrame, path: str) -> None:

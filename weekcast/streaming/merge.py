@@ -76,7 +76,8 @@ def merge_late_deliveries(
             bad.write.mode("overwrite").parquet(f"{quarantine_dir}/load={merge_id}")
             _mark(spark, staged)
         rows = sinks.read_partitioned(spark, staging, history_schema())
-        sinks.write_partitioned(rows, history_dir, "week")
+        weeks = [r[0] for r in rows.select("week").distinct().collect()]
+        sinks.write_partitioned(rows, history_dir, "week", only=weeks)
         _mark(spark, done)
 
     segments = sorted(
@@ -85,5 +86,5 @@ def merge_late_deliveries(
     if segments:
         all_rows = stored_deliveries(spark, history_dir, quarantine_dir)
         table = build_feature_table(all_rows, requests, lookup.where(F.col("segment").isin(segments)), spec)
-        sinks.write_partitioned(table, features_dir, "segment")
+        sinks.write_partitioned(table, features_dir, "segment", only=segments)
     return segments
