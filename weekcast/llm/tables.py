@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 import uuid
 
 from pyspark.sql import DataFrame
@@ -26,8 +27,10 @@ def release_shuffles(df: DataFrame) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 
     It deletes them when their plans are collected as garbage in the driver,
-    first by Python and then by the JVM, which can take until long after a
-    job's disks are full.
+    which can take until long after a job's disks are full. The JVM can drop a
+    plan only after Python has let go of it, hence the second turn.
     """
-    gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        df.sparkSession.sparkContext._jvm.System.gc()
+        time.sleep(0.3)
