@@ -31,7 +31,7 @@ def sf01():
     return os.path.join(data_root(), "sf0.01")
 
 
-TABLES = ("deliveries", "depot_towns", "forecast_requests", "products", "saved_models")
+TABLES = ("deliveries", "depot_towns", "forecast_requests", "horizon_deliveries", "products", "saved_models")
 
 
 def duck(data_dir):

@@ -74,9 +74,8 @@ def shifted_means(series_week: DataFrame, k: int) -> DataFrame:
 def frequency_stats(labelled: DataFrame, from_week: int, keys=FREQUENCY_KEYS) -> DataFrame:
     """Mean labelled rows per active week, per segment and key value.
 
-    One scan unpivots the four keys; each group's active weeks are a set of at
-    most one entry per calendar week, so the per-group state is bounded while
-    partial aggregation combines rows before the shuffle.
+    One scan unpivots the four keys. Rows are counted per key and week first,
+    so both steps are plain sums that combine before their shuffles.
     """
     stack = "stack({n}, {pairs}) as (key_name, key_value)".format(
         n=len(keys),
@@ -86,11 +85,10 @@ def frequency_stats(labelled: DataFrame, from_week: int, keys=FREQUENCY_KEYS) ->
         labelled.where(F.col("week") >= F.lit(from_week))
         .select("segment", "week", F.expr(stack))
         .where(F.col("key_value").isNotNull())
+        .groupBy("segment", "key_name", "key_value", "week")
+        .agg(F.count(F.lit(1)).alias("rows"))
         .groupBy("segment", "key_name", "key_value")
-        .agg(
-            F.count(F.lit(1)).alias("labelled_rows"),
-            F.size(F.collect_set("week")).cast("int").alias("active_weeks"),
-        )
+        .agg(F.sum("rows").alias("labelled_rows"), F.count("week").cast("int").alias("active_weeks"))
         .withColumn("freq", F.col("labelled_rows") / F.col("active_weeks"))
     )
 

@@ -24,6 +24,11 @@ class Inputs:
     def deliveries(self) -> DataFrame:
         return tables.deliveries(self.spark, self.data_dir)
 
+    @cached_property
+    def horizon_deliveries(self) -> DataFrame:
+        """What was delivered in the forecast weeks, once it is known."""
+        return tables.horizon_deliveries(self.spark, self.data_dir)
+
     @cached_property
     def requests(self) -> DataFrame:
         return tables.forecast_requests(self.spark, self.data_dir)

@@ -190,15 +190,18 @@ def forecast_sanity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_levels(df: DataFrame, measures: dict) -> DataFrame:
     """Totals by (week, state, town, product_id) and each coarser prefix.
 
-    ``level`` 0 is the finest grouping and 3 is week alone; one ROLLUP
-    computes all four from a single aggregation. ``measures`` maps output
-    names to aggregate expressions.
+    ``level`` 0 is the finest grouping and 3 is week alone. Rows are first
+    brought down to the finest level, and one ROLLUP adds those totals up.
+    ``measures`` maps output names to counts or sums.
     """
     gid = F.col("_gid")
     level = F.when(gid == 0, 0).when(gid == 1, 1).when(gid == 3, 2).when(gid == 7, 3)
+    keys = ["week", "state", "town", "product_id"]
     return (
-        df.rollup("week", "state", "town", "product_id")
-        .agg(F.grouping_id().alias("_gid"), *[agg.alias(name) for name, agg in measures.items()])
+        df.groupBy(*keys)
+        .agg(*[agg.alias(name) for name, agg in measures.items()])
+        .rollup(*keys)
+        .agg(F.grouping_id().alias("_gid"), *[F.sum(name).alias(name) for name in measures])
         .where(gid != 15)
         .select(level.cast("int").alias("level"), "week", "state", "town", "product_id", *measures)
     )

@@ -111,6 +111,7 @@ SCHEMAS = {
     "products": PRODUCTS,
     "deliveries": DELIVERIES,
     "forecast_requests": FORECAST_REQUESTS,
+    "horizon_deliveries": DELIVERIES,
     "saved_models": SAVED_MODELS,
 }
 
@@ -128,6 +129,10 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "deliveries")
 
 
+def horizon_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "horizon_deliveries")
+
+
 def depot_towns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "depot_towns")
 
