@@ -9,7 +9,7 @@ many rows in a week never lands whole in one task.
 
 from __future__ import annotations
 
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -138,41 +138,62 @@ def build_feature_table(
     """
     first_week = spec.first_history_week
     labelled = labelled_deliveries(deliveries.where(F.col("week") >= F.lit(first_week)), lookup)
-    key_cols = list(KEY_FEATURES)
 
     train = labelled.where(F.col("week") == F.lit(spec.train_week)).select(
         F.lit("train").alias("role"),
         F.lit(None).cast("long").alias("id"),
         "segment",
-        *key_cols,
+        *KEY_FEATURES,
         log_demand().alias("label"),
         F.col("client_id").alias("series_client"),
     )
-    horizon = attach_segment(requests.where(F.col("week").isin(list(spec.horizon_weeks))), lookup).select(
+    rows = train.unionByName(request_rows(requests, lookup, spec))
+    return add_history_features(rows, history_features(labelled, spec), spec, keep_series_client)
+
+
+def request_rows(requests: DataFrame, lookup: DataFrame, spec: ForecastSpec = ForecastSpec()) -> DataFrame:
+    """Requests of the forecast weeks with a known segment, in the columns of the feature table's keys."""
+    return attach_segment(requests.where(F.col("week").isin(list(spec.horizon_weeks))), lookup).select(
         F.lit("horizon").alias("role"),
         F.col("id").cast("long"),
         "segment",
-        *key_cols,
+        *KEY_FEATURES,
         F.lit(None).cast("double").alias("label"),
         F.col("client_id").alias("series_client"),
     )
-    rows = train.unionByName(horizon)
 
+
+@dataclass(frozen=True)
+class HistoryFeatures:
+    """What rows take from the history: series means by lag, and activity frequencies."""
+
+    lags: dict[int, DataFrame]
+    frequencies: DataFrame
+
+
+def history_features(labelled: DataFrame, spec: ForecastSpec = ForecastSpec(), store_lags: bool = False) -> HistoryFeatures:
+    """Aggregate the history once, to be joined to any number of rows.
+
+    One scan computes the statistics of all four frequency keys, and they are
+    written once, so their joins do not rescan the history. ``store_lags``
+    writes the series means too, for callers that join them again and again.
+    """
     series_week = series_week_demand(labelled)
-    for k in spec.lags:
-        rows = rows.join(shifted_means(series_week, k), list(SERIES) + ["week"], "left")
+    lags = {k: shifted_means(series_week, k) for k in spec.lags}
+    if store_lags:
+        lags = {k: cut_lineage(means) for k, means in lags.items()}
+    return HistoryFeatures(lags, cut_lineage(frequency_stats(labelled, spec.freq_from_week)))
 
-    # One scan computes all four keys' statistics; they are written once so the
-    # four joins below read that small table instead of rescanning the history.
-    stats = cut_lineage(frequency_stats(labelled, spec.freq_from_week))
-    rows = attach_frequencies(rows, stats)
 
+def add_history_features(
+    rows: DataFrame, history: HistoryFeatures, spec: ForecastSpec = ForecastSpec(), keep_series_client: bool = False
+) -> DataFrame:
+    """Join lags and frequencies to rows with keys, and fill what is missing with 0."""
+    for means in history.lags.values():
+        rows = rows.join(means, [*SERIES, "week"], "left")
+    rows = attach_frequencies(rows, history.frequencies)
     lag_cols = [f"lag_{k}" for k in spec.lags]
     freq_cols = [name for _, name in FREQUENCY_KEYS]
     extra = [c for c in lag_cols if c != "lag_1"] + (["series_client"] if keep_series_client else [])
     out = rows.select(*FEATURE_TABLE_COLUMNS, *extra)
-    return fill_features(out, set(key_cols + lag_cols + freq_cols))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return fill_features(out, {*KEY_FEATURES, *lag_cols, *freq_cols})

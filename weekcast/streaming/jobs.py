@@ -12,7 +12,9 @@ them until the available input is consumed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -260,9 +262,8 @@ def start_lag_refresh(
 # ---------------------------------------------------------------- request scoring
 
 def start_request_scoring(
-    spark: SparkSession,
     stream: DataFrame,
-    features: DataFrame,
+    features_of: Callable[[DataFrame], DataFrame],
     scorer,
     arrived: SnapshotTable,
     forecasts: SnapshotTable,
@@ -273,8 +274,9 @@ def start_request_scoring(
 ) -> list[StreamingQuery]:
     """Score requests as they arrive, revising next-week forecasts as first-week ones accumulate.
 
-    ``features`` holds the horizon feature rows (with ``series_client``)
-    keyed by ``id``; ``scorer`` adds ``score``. Each micro-batch records the
+    ``features_of`` gives the feature rows (with ``series_client``) of the
+    requests in a batch, so nothing about them has to be known before they
+    arrive; ``scorer`` adds ``score``. Each micro-batch records the
     arrived requests, scores its first-week requests, then rescores every
     arrived next-week request of each touched series with the mean
     first-week forecast of that series as its lag (0 when there is none).
@@ -283,7 +285,7 @@ def start_request_scoring(
     series = ["segment", "series_client", "product_id"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new_rows = features.join(batch.select("id").distinct(), "id", "left_semi").persist()
+        new_rows = features_of(batch.dropDuplicates(["id"])).persist()
         arrived.upsert(new_rows, batch_id)
         all_rows = arrived.current()
         first = scorer(new_rows.where(F.col("week") == first_week)).withColumn("prediction", F.expm1("score"))
