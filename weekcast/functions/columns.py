@@ -68,8 +68,3 @@ def holdout_flag(cols, fraction: float = 0.01, salt: str = "holdout") -> Column:
 def fold_index(cols, folds: int = 3, salt: str = "fold") -> Column:
     """Fold number in ``0 .. folds-1``, each with probability ``1/folds``."""
     return F.floor(row_fraction(cols, salt) * F.lit(folds)).cast("int")
-
-
-def rmse(error: Column) -> Column:
-    """Aggregate: root mean square of an error column."""
-    return F.sqrt(F.avg(error * error))

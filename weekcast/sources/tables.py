@@ -129,10 +129,6 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "deliveries")
 
 
-def horizon_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "horizon_deliveries")
-
-
 def depot_towns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "depot_towns")
 
