@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: UTF-8 bytes of text whose distinct words are encoded together.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 _NONE = np.iinfo(np.int32).max
 
 
