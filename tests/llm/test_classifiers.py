@@ -66,6 +66,22 @@ def test_toxicity_of_held_out_texts(spark):
     assert found > 0.9 * sum(truth.values()) and wrong < 0.05 * len(truth)
 
 
+def test_toxic_passages_with_the_same_ending_are_all_learned():
+    rng = random.Random(4)
+    # Made up for the test.
+    insults = ["zorgwumper", "quixblater", "fnordheader"]
+    texts, labels = [], []
+    for i in range(600):
+        words = text_in(rng, "xa", 40).split()
+        if i % 2:
+            words[20:20] = [rng.choice(insults)]
+        texts.append(" ".join(words))
+        labels.append(i % 2)
+    scorer = toxicity.Scorer(toxicity.fit(texts, labels))
+    plain = text_in(rng, "xa", 10)
+    assert all(max(scorer.savings(f"{plain} {w} {plain}")) > 3 for w in insults)
+
+
 def test_toxicity_of_odd_texts(spark):
     rows = [(1, None, 1), (2, "", 0), (3, "x", None), (3, "x", None), (None, "é " * 100_000, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")

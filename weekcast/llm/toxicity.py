@@ -10,6 +10,7 @@ savings of a document's windows into a probability.
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -128,13 +129,25 @@ def _typical_passages(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
             # Leave out the neighbours that come along only now and then.
             own = counts[0][bucket[a:b]]
             core = a + np.flatnonzero(own >= 0.5 * own.max())
-            # Copies of one text repeat a passage with the same text before it, which counts once.
             found[t[core[0] : core[-1] + _GRAM]].add(t[max(0, core[0] - 2 * _GRAM) : core[0]])
+    return _without_overlaps(sorted(found, key=lambda p: (-len(found[p]), p)), toxic, often)
+
+
+def _without_overlaps(passages: list[bytes], texts: list[bytes], often: int) -> list[bytes]:
+    """The passages that the texts have often enough where no earlier passage covers half of them."""
+    whole = b"\0".join(texts)
+    covered = np.zeros(len(whole), bool)
     chosen: list[bytes] = []
-    for p, before in sorted(found.items(), key=lambda x: (-len(x[1]), x[0])):
-        # A passage that overlaps a more frequent one would add only ordinary text.
-        if len(before) >= often and not any(c in p or p[:3] in c or p[-3:] in c for c in chosen):
+    for p in passages:
+        if any(p in c for c in chosen):
+            continue
+        places = [m.start() for m in re.finditer(re.escape(p), whole)]
+        free = [i for i in places if 2 * np.count_nonzero(covered[i : i + len(p)]) < len(p)]
+        # Copies of one text repeat a passage with the same text before it, which counts once.
+        if len({whole[max(0, i - 2 * _GRAM) : i] for i in free}) >= often:
             chosen.append(p)
+            for i in places:
+                covered[i : i + len(p)] = True
     return chosen
 
 
