@@ -82,6 +82,22 @@ def test_toxic_passages_with_the_same_ending_are_all_learned():
     assert all(max(scorer.savings(f"{plain} {w} {plain}")) > 3 for w in insults)
 
 
+def test_toxic_passages_of_few_texts_are_learned():
+    rng = random.Random(6)
+    # Made up for the test; each is in about one of fifty toxic texts.
+    insults = ["".join(rng.choices("zgwkxfqvy", k=9)) for _ in range(50)]
+    texts, labels = [], []
+    for i in range(2700):
+        words = text_in(rng, "xa", 30).split()
+        if i % 2:
+            words[15:15] = [insults[i // 6 % 50]]
+        texts.append(" ".join(words))
+        labels.append(i % 2)
+    scorer = toxicity.Scorer(toxicity.fit(texts, labels))
+    plain = text_in(rng, "xa", 10)
+    assert all(max(scorer.savings(f"{plain} {w} {plain}")) > 3 for w in insults)
+
+
 def test_toxicity_of_odd_texts(spark):
     rows = [(1, None, 1), (2, "", 0), (3, "x", None), (3, "x", None), (None, "é " * 100_000, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")

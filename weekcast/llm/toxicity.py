@@ -1,7 +1,9 @@
 """Toxicity scores from compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one that also
-holds what is typical of toxic text. Windows of toxic text compress better with
+One zstandard dictionary is trained on ordinary text. A second one also holds
+the passages that toxic texts have and ordinary ones hardly ever. Trained on
+whole toxic texts it would hold mostly ordinary words, of which they consist.
+Windows of toxic text compress better with
 the second. How many bytes it saves in windows of toxic and of ordinary
 documents, measured on documents that neither dictionary has seen, turns the
 savings of a document's windows into a probability.
@@ -32,19 +34,8 @@ _GRAM = 6
 _BUCKETS = 1 << 22
 #: A character sequence is typical if so many times more toxic than ordinary texts have it.
 _LEAST_RATIO = 20
-#: A thorough search for matches of four bytes on, so that adding to a dictionary hardly ever costs bytes.
-_SEARCH = zstandard.ZstdCompressionParameters(
-    window_log=17,
-    hash_log=15,
-    chain_log=16,
-    search_log=6,
-    min_match=4,
-    target_length=64,
-    strategy=zstandard.STRATEGY_LAZY2,
-    write_content_size=False,
-    write_checksum=False,
-    write_dict_id=False,
-)
+#: A passage is learned from so many toxic texts on, however many there are.
+_ENOUGH_TEXTS = 12
 
 
 @dataclass(frozen=True)
@@ -82,10 +73,25 @@ class Scorer:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    # Tables as large as the dictionary, so that all of it is found.
+    log = len(dictionary).bit_length()
+    # A thorough search for matches of four bytes on, so that adding to a dictionary hardly ever costs bytes.
+    search = zstandard.ZstdCompressionParameters(
+        window_log=max(17, log),
+        hash_log=max(15, log),
+        chain_log=max(16, log + 1),
+        search_log=6,
+        min_match=4,
+        target_length=64,
+        strategy=zstandard.STRATEGY_LAZY2,
+        write_content_size=False,
+        write_checksum=False,
+        write_dict_id=False,
+    )
     # Raw content: windows are too short for entropy tables to pay off.
     data = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    data.precompute_compress(compression_params=_SEARCH)
-    return zstandard.ZstdCompressor(dict_data=data, compression_params=_SEARCH)
+    data.precompute_compress(compression_params=search)
+    return zstandard.ZstdCompressor(dict_data=data, compression_params=search)
 
 
 def _train(samples: list[bytes]) -> bytes:
@@ -117,7 +123,8 @@ def _typical_passages(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
         for t in texts:
             count[np.unique(_gram_buckets(t))] += 1
         counts.append(count)
-    often = 4 + len(toxic) // 50
+    # With few texts fewer are enough: they have fewer sequences in common by chance.
+    often = min(_ENOUGH_TEXTS, 4 + len(toxic) // 50)
     rate = (counts[1] + 0.5) / (len(ordinary) + 1)
     typical = (counts[0] >= often) & (counts[0] / max(1, len(toxic)) >= _LEAST_RATIO * rate)
     found: dict[bytes, set[bytes]] = defaultdict(set)
@@ -158,7 +165,7 @@ def fit(texts: list[str], labels: list[int]) -> Model:
     toxic, ordinary = ([data[i] for i in trained if bool(labels[i]) == kind] for kind in (True, False))
     base = _train([t[i : i + 4 * WINDOW] for t in ordinary for i in range(0, len(t), 16 * WINDOW)])
     passages = _typical_passages(toxic, ordinary)
-    model = Model(base, base + b"".join(passages)[:_DICTIONARY_BYTES])
+    model = Model(base, base + b"".join(passages))
     scorer = Scorer(model)
     seen = [(scorer.savings(texts[i]), bool(labels[i])) for i in range(0, len(texts), 3)]
     share = {True: np.full(_MOST_SAVED + 1, 0.1), False: np.full(_MOST_SAVED + 1, 0.1)}
