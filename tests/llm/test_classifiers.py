@@ -98,6 +98,12 @@ def test_toxic_passages_of_few_texts_are_learned():
     assert all(max(scorer.savings(f"{plain} {w} {plain}")) > 3 for w in insults)
 
 
+def test_ordinary_texts_are_trained_on_whole():
+    text = text_in(random.Random(7), "xa", 200) + " the very end"
+    model = toxicity.fit([text] * 3, [0, 0, 0])
+    assert b"the very end" in model.ordinary
+
+
 def test_toxicity_of_odd_texts(spark):
     rows = [(1, None, 1), (2, "", 0), (3, "x", None), (3, "x", None), (None, "é " * 100_000, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")

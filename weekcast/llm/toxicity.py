@@ -163,7 +163,7 @@ def fit(texts: list[str], labels: list[int]) -> Model:
     data = [t.lower().encode("utf-8") for t in texts]
     trained = [i for i in range(len(data)) if i % 3]
     toxic, ordinary = ([data[i] for i in trained if bool(labels[i]) == kind] for kind in (True, False))
-    base = _train([t[i : i + 4 * WINDOW] for t in ordinary for i in range(0, len(t), 16 * WINDOW)])
+    base = _train([t[i : i + 4 * WINDOW] for t in ordinary for i in range(0, len(t), 4 * WINDOW)])
     passages = _typical_passages(toxic, ordinary)
     model = Model(base, base + b"".join(passages))
     scorer = Scorer(model)
