@@ -51,6 +51,34 @@ def test_licenses_of_texts(spark):
     assert licenses.find_licenses(docs.where("false")).count() == 0
 
 
+def test_licenses_of_named_owners_and_works(spark):
+    endorse = (
+        "# 3. Neither the name of {} nor the names of its\n#    contributors may be used to endorse or promote products"
+        " derived from\n#    this software without specific prior written permission.\n"
+    )
+    gnu = (
+        "{} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published by"
+        " the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    )
+    cases = {
+        BSD + endorse.format("Google Inc."): ["BSD-3-Clause"],
+        BSD + endorse.format("the St. Example Hospital"): ["BSD-3-Clause"],
+        gnu.format("This library", ";", "Lesser General Public License", ";", "2.1"): ["LGPL-2.1-or-later"],
+        gnu.format("Frobnicator", ":", "Affero General Public License", ",", "3"): ["AGPL-3.0-or-later"],
+        gnu.format("This program", ";", "General Public License", ";", "2"): ["GPL-2.0-or-later"],
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
+        " Public License version 2 as published by the Free Software Foundation.": ["GPL-2.0-only"],
+        "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to"
+        " Frobnicator.": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Frobnicator is released under the BSD 3-Clause License.": ["BSD-3-Clause"],
+        "The driver is licensed under state law.": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(docs).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
 def test_hint_covers_every_sentence_and_rules_use_known_ones():
     assert all(re.search(licenses._HINT, wording) for _, wording in licenses.SENTENCES)
     known = {name for name, _ in licenses.SENTENCES}

@@ -12,6 +12,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Identifier, name and version of the GNU licences.
+_GNU = (
+    ("gpl-2", "General Public License", "2"),
+    ("gpl-3", "General Public License", "3"),
+    ("lgpl-2", "Library General Public License", "2"),
+    ("lgpl-2.1", "Lesser General Public License", "2.1"),
+    ("lgpl-3", "Lesser General Public License", "3"),
+    ("agpl-3", "Affero General Public License", "3"),
+)
+_FREE = "This program is free software: you can redistribute it and/or modify it under the terms of the"
+#: What licences are called where a text says only that it is under one.
+_TITLES = {
+    "bsd-2-name": ("BSD 2-Clause License", "BSD-2-Clause License", "Simplified BSD License"),
+    "bsd-3-name": ("BSD 3-Clause License", "BSD-3-Clause License", "New BSD License", "Modified BSD License"),
+    "isc-name": ("ISC License",),
+    "apache-2-name": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 License"),
+    "mpl-2-name": ("Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "MPL 2.0"),
+    "epl-2-name": ("Eclipse Public License 2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License v2.0"),
+    "bsl-1-name": ("Boost Software License, Version 1.0", "Boost Software License 1.0"),
+    "unlicense-name": ("Unlicense",),
+    "cc0-name": ("CC0 1.0", "CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal License"),
+    **{
+        f"{name}-name": tuple(
+            f"GNU {kind}{link}{number}"
+            for link, number in ((", version ", version), (" v", version), (" v", f"{version.split('.')[0]}.0"))
+            if "." not in version or number == version
+        )
+        for name, kind, version in _GNU
+    },
+}
+
 #: Identifier and wording of known sentences; one identifier can have several wordings.
 SENTENCES = (
     ("mit-name", "Released under the MIT License."),
@@ -89,12 +120,62 @@ SENTENCES = (
     ("cc-by-sa-4-name", "Licensed under CC BY-SA 4.0."),
     ("cc-by-sa-4-name", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("all-rights", "All rights reserved."),
+    (
+        "bsd-endorse",
+        "The name of the author may not be used to endorse or promote products derived from this software without"
+        " specific prior written permission.",
+    ),
+    (
+        "bsd-advertise",
+        "All advertising materials mentioning features or use of this software must display the following"
+        " acknowledgement:",
+    ),
+    (
+        "isc-grant",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    (
+        "0bsd-grant",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted.",
+    ),
+    (
+        "zlib-grant",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to"
+        " alter it and redistribute it freely, subject to the following restrictions:",
+    ),
+    ("unlicense-grant", "This is free and unencumbered software released into the public domain."),
+    ("cc0-waiver", "To the extent possible under law, the owner has waived all copyright"),
+    (
+        "cc0-waiver",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights"
+        " to this software to the public domain worldwide.",
+    ),
+    ("cc0-name", "CC0 1.0 Universal"),
+    *(
+        (f"{name}-later", f"{_FREE} GNU {kind} as published by the Free Software Foundation, either version {version} of"
+         " the License, or (at your option) any later version.")
+        for name, kind, version in _GNU
+    ),
+    *(
+        (f"{name}-only", f"{_FREE} GNU {kind} {wording}")
+        for name, kind, version in _GNU
+        for wording in (
+            f"as published by the Free Software Foundation, version {version} of the License.",
+            f"as published by the Free Software Foundation, version {version}.",
+            f"version {version} as published by the Free Software Foundation.",
+            f"version {version} only, as published by the Free Software Foundation.",
+        )
+    ),
+    *((name, f"Licensed under the {title}.") for name, titles in _TITLES.items() for title in titles),
 )
 
 #: Licence and the consecutive sentences that make it up; the first rules are tried first.
 RULES = (
     ("MIT", ("mit-name", "mit-grant", "mit-notice")),
     ("MIT", ("mit-grant", "mit-notice")),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertise", "bsd-endorse")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("ISC", ("isc-grant",)),
@@ -108,26 +189,70 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa-4-name",)),
     ("CC-BY-4.0", ("cc-by-4-name",)),
     ("MIT", ("mit-name",)),
+    ("BSD-2-Clause", ("bsd-2-name",)),
+    ("BSD-3-Clause", ("bsd-3-name",)),
+    ("ISC", ("isc-name",)),
+    ("0BSD", ("0bsd-grant",)),
+    ("Zlib", ("zlib-grant",)),
+    ("MPL-2.0", ("mpl-2-name",)),
+    ("EPL-2.0", ("epl-2-name",)),
+    ("BSL-1.0", ("bsl-1-name",)),
+    ("Unlicense", ("unlicense-grant",)),
+    ("Unlicense", ("unlicense-name",)),
+    ("CC0-1.0", ("cc0-waiver",)),
+    ("CC0-1.0", ("cc0-name",)),
+    ("GPL-2.0-only", ("gpl-2-only",)),
+    ("GPL-2.0-only", ("gpl-2-name",)),
+    ("GPL-3.0-only", ("gpl-3-only",)),
+    *(
+        (f"{licence}-{'or-later' if form == 'later' else 'only'}", (f"{name}-{form}",))
+        for name, licence in (
+            ("lgpl-2", "LGPL-2.0"),
+            ("lgpl-2.1", "LGPL-2.1"),
+            ("lgpl-3", "LGPL-3.0"),
+            ("agpl-3", "AGPL-3.0"),
+        )
+        for form in ("later", "only", "name")
+    ),
 )
 
 #: Every known sentence contains one of these.
-_HINT = r"(?i)licen[sc]e|permi(?:ssion|tted)|redistribution|endorse|all rights reserved"
+_HINT = r"(?i)licen[sc]e|permi(?:ssion|tted)|redistribution|endorse|all rights reserved|advertising|public domain|waived|cc0"
 #: Sentences end at a sign before a capital, at an empty line, and before an item of a list.
 _SENTENCE_END = r"(?<=[.:!?])\s+(?=[^\p{Ll}\p{N}])|\n\s*\n|\s*\n\s*(?=[(]?[0-9a-z][.)]\s)"
 #: Comment signs at the start of a line.
 _MARGIN = r"(?m)^[ \t]*(?:[#*;]+|//+|/\*+|--)[ \t]*"
+#: An owner's name can have full stops, so it is replaced before a text is split into sentences.
+_OWNER = r"(?is)\bneither\s+the\s+names?\s+of\s.{1,300}?\snor\s+the\s+names?\s+of\s+(?:\w+\s+){0,2}?contributors\b"
+_ANY_OWNER = "Neither the name of the copyright holder nor the names of its contributors"
+#: Beginnings that differ with the owner or the work, in normalised sentences, and the form they are looked up in.
+_BEGINNINGS = (
+    (r"^.{1,100}? is free software you can redistribute it", "this program is free software you can redistribute it"),
+    (
+        r"^(?:.{1,100}? (?:is|are) )?(?:licensed|released|distributed|available) under (?:the terms of )?(?:the |an? )?",
+        "licensed under ",
+    ),
+    (
+        r"^to the extent possible under law .{1,200}? has waived all copyright.*",
+        "to the extent possible under law the owner has waived all copyright",
+    ),
+)
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower-case words and numbers only, without the number of a list item."""
+    """Lower-case words and numbers only, without the number of a list item and the names of owner and work."""
     bare = F.regexp_replace(F.lower(sentence), r"^\s*[(]?[0-9a-z][.)]\s", "")
-    return F.btrim(F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " "))
+    words = F.btrim(F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " "))
+    for beginning, known in _BEGINNINGS:
+        words = F.regexp_replace(words, beginning, known)
+    return words
 
 
 def _identifier(sentence: Column) -> Column:
     """The sentence's identifier, or that of its last line where a heading precedes it."""
-    parts = [c for name, wording in SENTENCES for c in (normalised(F.lit(wording)), F.lit(name))]
-    known = F.create_map(*parts)
+    pairs = F.array(*(F.struct(normalised(F.lit(wording)), F.lit(name)) for name, wording in SENTENCES))
+    # Some wordings are the same once normalised.
+    known = F.map_from_entries(F.array_distinct(pairs))
     last_line = F.substring_index(sentence, "\n", -1)
     return F.coalesce(F.try_element_at(known, normalised(sentence)), F.try_element_at(known, normalised(last_line)))
 
@@ -160,7 +285,8 @@ def find_licenses(documents: DataFrame, text: str = "text") -> DataFrame:
     """
     kept = [F.col(f"`{c}`") for c in documents.columns if c not in ("license_sentences", "licenses")]
     none = F.array().cast("array<string>")
-    sentences = F.split(F.regexp_replace(F.col(text), _MARGIN, ""), _SENTENCE_END)
+    bare = F.regexp_replace(F.regexp_replace(F.col(text), _MARGIN, ""), _OWNER, _ANY_OWNER)
+    sentences = F.split(bare, _SENTENCE_END)
     identifiers = F.array_compact(F.transform(sentences, _identifier))
     found = documents.select(
         *kept, F.when(F.col(text).rlike(_HINT), identifiers).otherwise(none).alias("license_sentences")
