@@ -19,13 +19,29 @@ WORD_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
 
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of languages in Latin script: English, French, German and Spanish, then Italian, Portuguese,
+#: Dutch, Polish, Czech, Turkish, Swedish, Danish, Finnish, Hungarian, Romanian, Indonesian and Vietnamese.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "a", "is", "that", "for", "it",
     "de", "la", "le", "et", "les", "des", "en", "un", "une", "du",
     "der", "die", "und", "den", "das", "von", "zu", "mit", "ist", "auf",
     "que", "el", "los", "se", "las", "por", "con", "para", "una", "no",
+    "il", "di", "che", "non", "per", "sono", "della", "del", "gli", "anche",
+    "os", "um", "uma", "não", "com", "da", "do", "dos", "em", "mais",
+    "het", "een", "van", "niet", "op", "te", "zijn", "voor", "met", "dat",
+    "nie", "się", "na", "jest", "że", "jak", "ale", "od", "przez", "oraz",
+    "je", "že", "ve", "jako", "pro", "jsou", "které", "byl", "podle", "nebo",
+    "bir", "bu", "için", "ile", "çok", "daha", "gibi", "ama", "olarak", "sonra",
+    "och", "att", "det", "som", "på", "är", "av", "för", "inte", "till",
+    "og", "af", "til", "ikke", "er", "har", "jeg", "fra", "ved", "eller",
+    "ja", "on", "ei", "että", "oli", "hän", "mutta", "kun", "ovat", "myös",
+    "az", "és", "hogy", "nem", "egy", "meg", "csak", "volt", "vagy", "mint",
+    "și", "nu", "cu", "să", "este", "pe", "care", "din", "sau", "mai",
+    "yang", "dan", "ini", "itu", "dengan", "untuk", "tidak", "dari", "pada", "adalah",
+    "và", "của", "là", "có", "không", "được", "những", "trong", "một", "cho",
 )
+#: Words that can be function words of a language without a list.
+SHORT_WORD = r"^\p{L}{1,4}$"
 
 
 @dataclass(frozen=True)
@@ -33,6 +49,7 @@ class Rule:
     """Keep a document only if ``low <= metric <= high``; an open end is None.
 
     Texts of fewer than ``from_words`` words pass: ratios say little about them.
+    So do those for which the statistic ``unless`` is true.
     """
 
     name: str
@@ -40,6 +57,7 @@ class Rule:
     low: float | None = None
     high: float | None = None
     from_words: int = 0
+    unless: str | None = None
 
     def passes(self) -> Column:
         value = F.col(self.metric)
@@ -48,6 +66,8 @@ class Rule:
             ok = ok & (value >= self.low)
         if self.high is not None:
             ok = ok & (value <= self.high)
+        if self.unless:
+            ok = ok | F.col(self.unless)
         return ok | (F.col("n_words") < self.from_words) if self.from_words else ok
 
 
@@ -60,7 +80,7 @@ BASE_RULES = (
 RULES = (
     Rule("word_length", "mean_word_chars", low=2, high=15),
     Rule("symbols", "symbols_per_word", high=0.1),
-    Rule("stop_words", "stop_word_ratio", low=0.02, from_words=50),
+    Rule("stop_words", "stop_word_ratio", low=0.02, from_words=50, unless="other_language"),
     Rule("repeated_lines", "dup_line_ratio", high=0.4),
 )
 
@@ -86,6 +106,18 @@ def _repeated_words(words: Column, windows: Column, ordered: Column) -> Column:
     return F.when(ordered.isNull(), 0).otherwise(covered)
 
 
+def _other_language(text: Column, words: Column, stop_words: Column) -> Column:
+    """Whether a text with few stop words seems to be in a language that ``STOP_WORDS`` does not cover.
+
+    Most of its letters are not Latin, or short words recur in it as function words do.
+    """
+    latin, letters = (F.regexp_count(text, F.lit(p)) for p in (r"\p{IsLatin}", r"\p{L}"))
+    short = F.transform(F.filter(words, lambda x: x.rlike(SHORT_WORD)), F.lower)
+    recurring = F.size(short) - F.size(F.array_distinct(short))
+    few = stop_words < 0.05 * F.size(words)
+    return F.when(few, (2 * latin < letters) | (recurring >= 0.05 * F.size(words))).otherwise(False)
+
+
 def _per_word(value: Column) -> Column:
     return F.when(F.col("n_words") > 0, value / F.col("n_words")).otherwise(0.0)
 
@@ -112,6 +144,7 @@ def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
         documents.select(*(F.col(f"`{c}`") for c in kept), words.alias("_words"), lines.alias("_lines"))
         .withColumn("_windows", hashes)
         .withColumn("_ordered", ordered)
+        .withColumn("_stop_words", F.size(F.filter(w, lambda x: F.lower(x).isin(*STOP_WORDS))))
     )
     n_words = F.size(w)
     counted = staged.select(
@@ -122,7 +155,8 @@ def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.size("_lines").cast("long").alias("n_lines"),
         _repeated_words(w, h, F.col("_ordered")).cast("long").alias("n_repeat_words"),
-        F.size(F.filter(w, lambda x: F.lower(x).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.col("_stop_words").cast("long").alias("n_stop_words"),
+        _other_language(F.coalesce(F.col(text), F.lit("")), w, F.col("_stop_words")).alias("other_language"),
     )
     # Always true. A filter on the statistics would otherwise be moved ahead of them and compute them again, several
     # times over: the optimizer leaves filters behind columns that are not deterministic.
@@ -141,7 +175,7 @@ def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
 _STATISTICS = frozenset(
     "n_words word_chars n_symbols n_dup_lines n_lines n_repeat_words n_stop_words mean_word_chars symbols_per_word"
     " stop_word_ratio repeat_word_percent dup_line_ratio base_failed broken_rules kept"
-    " _words _lines _windows _ordered".split()
+    " other_language _words _lines _windows _ordered _stop_words".split()
 )
 
 
