@@ -1,4 +1,6 @@
+import gzip
 import hashlib
+import zlib
 from base64 import b32encode
 
 from weekcast.llm import warc
@@ -53,3 +55,26 @@ def test_odd_rows(spark):
     frame = spark.createDataFrame(rows, "page_id long, record binary")
     assert sorted(r.page_id for r in warc.derivatives(frame).collect()) == [4, 4, 4, 4, 5, 5]
     assert warc.derivatives(frame.where("false")).count() == 0
+
+
+def test_text_of_chunked_and_compressed_payloads():
+    page = "<html><body><p>Grüße aus dem Archiv</p></body></html>".encode()
+    raw = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+
+    def chunked(data):
+        return b"".join(b"%x\r\n%s\r\n" % (len(data[i : i + 9]), data[i : i + 9]) for i in range(0, len(data), 9)) + b"0\r\n\r\n"
+
+    cases = [
+        ("Transfer-Encoding: chunked", chunked(page)),
+        ("Transfer-Encoding: chunked", page),
+        ("Content-Encoding: gzip", gzip.compress(page)),
+        ("Content-Encoding: gzip", page),
+        ("Content-Encoding: deflate", zlib.compress(page)),
+        ("Content-Encoding: deflate", raw.compress(page) + raw.flush()),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked(gzip.compress(page))),
+    ]
+    for header, payload in cases:
+        block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{header}\r\n\r\n".encode() + payload
+        metadata, conversion = warc.derive(warc.Record({"warc-type": "response"}, block))
+        assert conversion.block.decode() == "Grüße aus dem Archiv", header
+        assert conversion.headers["WARC-Source-Payload-Digest"] == warc.digest(payload)

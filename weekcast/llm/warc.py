@@ -13,6 +13,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ _LINE_ENDS = re.compile(
 _TAG = re.compile(r"<[a-z/!?][^>]*(?:>|\Z)", re.I)
 _BLANKS = re.compile(r"[^\S\n]+")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
+_CHUNK = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 
@@ -85,6 +87,51 @@ def plain_text(page: str) -> str:
     return "\n".join(filter(None, lines))
 
 
+def _unchunked(data: bytes) -> bytes:
+    """The chunks of ``data`` joined; what is not a chunk, as in payloads stored without chunking, stays as it is."""
+    parts, at = [], 0
+    while head := _CHUNK.match(data, at):
+        size, start = int(head[1], 16), head.end()
+        if size == 0:
+            return b"".join(parts)
+        if data[start + size : start + size + 2] not in (b"\r\n", b"\r", b""):
+            break
+        parts.append(data[start : start + size])
+        at = start + size + 2
+    return b"".join(parts) + data[at:]
+
+
+def _inflated(data: bytes, bare: bool) -> bytes:
+    """``data`` without gzip or deflate compression; data that is not compressed stays as it is.
+
+    With ``bare``, it can also be a deflate stream without the header that it should have.
+    """
+    for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS)[: 1 + bare]:
+        parts, rest = [], data
+        try:
+            while rest:
+                stream = zlib.decompressobj(window)
+                parts.append(stream.decompress(rest) + stream.flush())
+                rest = stream.unused_data
+        except zlib.error:
+            # Bytes after a whole stream are padding.
+            if not parts:
+                continue
+        return b"".join(parts)
+    return data
+
+
+def _content(payload: bytes, fields: dict[str, str]) -> bytes:
+    """The payload without the encodings that its HTTP headers name."""
+    if "chunked" in fields.get("transfer-encoding", "").lower():
+        payload = _unchunked(payload)
+    codings = f"{fields.get('content-encoding', '')},{fields.get('transfer-encoding', '')}".lower().split(",")
+    for coding in codings:
+        if coding.strip() in ("gzip", "x-gzip", "deflate"):
+            payload = _inflated(payload, bare=coding.strip() == "deflate")
+    return payload
+
+
 def _decoded(payload: bytes, content_type: str) -> tuple[str, str]:
     """The payload as text, and its encoding: that of the header, else of the page itself, else UTF-8."""
     named = _CHARSET.search(content_type) or _CHARSET.search(payload[:1024].decode("latin-1"))
@@ -103,7 +150,7 @@ def derive(response: Record) -> list[Record]:
     lines, payload = _head_and_rest(response.block)
     fields = _headers(lines[1:])
     kind = fields.get("content-type", "")
-    page, charset = _decoded(payload, kind)
+    page, charset = _decoded(_content(payload, fields), kind)
     is_html = "html" in kind.lower() or (not kind and "<html" in page[:1024].lower())
     title = _TITLE.search(page) if is_html else None
     known = {
