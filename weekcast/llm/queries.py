@@ -12,7 +12,19 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import bpe, decontaminate, language, licenses, quality, repeats, simhash, token_files, toxicity
+from weekcast.llm import (
+    bpe,
+    decontaminate,
+    exact,
+    language,
+    licenses,
+    quality,
+    repeats,
+    search,
+    simhash,
+    token_files,
+    toxicity,
+)
 from weekcast.sources.storage import shared_root
 
 
@@ -118,3 +130,13 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document names or quotes."""
     found = licenses.find_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "licenses", "license_sentences")
+
+
+def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the one that stays of those with the same text."""
+    return exact.find_copies(_table(spark, data_dir, "documents"))
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), size=50)
