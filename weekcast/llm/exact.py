@@ -17,6 +17,8 @@ from weekcast.llm.tables import stored
 
 #: Positions per row, and the most positions a filter has: 16 MB, which each executor holds once.
 POSITIONS_PER_ROW, MAX_POSITIONS = 16, 1 << 27
+#: At most so many groups count as large; their summaries go to all executors instead of their rows to one task.
+LARGE_GROUPS = 10_000
 _BITMAP = 1 << 15  # bits in one bitmap of the bitmap functions
 WHITESPACE = " \t\n\x0b\x0c\r"
 
@@ -69,17 +71,27 @@ def find_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
         ).withColumn("row", F.monotonically_increasing_id()),
         "digests",
     )
-    size = min(MAX_POSITIONS, max(_BITMAP, 1 << (POSITIONS_PER_ROW * rows.count() - 1).bit_length()))
+    n_rows = rows.count()
+    size = min(MAX_POSITIONS, max(_BITMAP, 1 << (POSITIONS_PER_ROW * n_rows - 1).bit_length()))
     tested = _with_suspicion(rows, stored(_repeated_positions(rows, size), "filter"), size)
     suspects = tested.where("suspect").select("doc_id", "n_chars", "text_sha256", "row")
     first = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "row"))
-    groups = suspects.groupBy("text_sha256").agg(first.alias("first"), F.count("*").alias("group_size"))
-    grouped = suspects.join(groups, "text_sha256").select(
-        "doc_id",
-        F.col("first.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("row") == F.col("first.row")).alias("kept"),
-        "text_sha256",
+    groups = stored(
+        suspects.groupBy("text_sha256").agg(first.alias("first"), F.count("*").alias("group_size")), "copy-groups"
+    )
+    large = F.col("group_size") * LARGE_GROUPS > n_rows
+    in_large = suspects.join(F.broadcast(groups.where(large)), "text_sha256", "left")
+    others = in_large.where("first is null").drop("first", "group_size").join(groups.where(~large), "text_sha256")
+    grouped = (
+        in_large.where("first is not null")
+        .unionByName(others)
+        .select(
+            "doc_id",
+            F.col("first.doc_id").alias("keep_id"),
+            "group_size",
+            (F.col("row") == F.col("first.row")).alias("kept"),
+            "text_sha256",
+        )
     )
     unique = tested.where("not suspect").select(
         "doc_id",

@@ -15,28 +15,31 @@ than to the corpus:
   the right; only where a prefix that is longer by that much also occurs in
   other stretches are these windows compared, each named by its pair of prefixes.
 
+In every step Spark sorts the names, and only those that recur go on.
+
 Documents are handled in packs of a few megabytes. A pack reports every name at
-most once, so a passage that a third of all documents share is no heavier than
+most twice, so a passage that a third of all documents share is no heavier than
 any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weekcast.llm.tables import release_shuffles, stored
+from weekcast.llm.tables import discard, release_shuffles, stored
 
 PACK_BYTES = 8 << 20
 #: Windows looked at together; bounds memory for documents of any length.
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 _PLACE = np.uint64((1 << 21) - 1)
 _NO_ID = np.iinfo(np.int64).max
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
@@ -52,15 +55,17 @@ def _pair(a: np.ndarray, b: np.ndarray, by: np.uint64 = _A) -> np.ndarray:
     return x
 
 
-def _names(data: np.ndarray, length: int) -> np.ndarray:
-    """The name of the ``length`` bytes from each position on, by doubling from eight bytes."""
-    n, known = len(data), 8
-    name = np.ndarray(max(0, n - 7), "<u8", data.tobytes(), strides=(1,))
-    while known < length:
-        step = min(known, length - known)
-        name = _pair(name[: len(name) - step], name[step:])
-        known += step
-    return name
+def _names(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
+    """The names of the bytes from each position on, for growing lengths, by doubling from eight bytes."""
+    known, found = 8, []
+    name = np.ndarray(max(0, len(data) - 7), "<u8", data.tobytes(), strides=(1,))
+    for length in lengths:
+        while known < length:
+            step = min(known, length - known)
+            name = _pair(name[: len(name) - step], name[step:])
+            known += step
+        found.append(name)
+    return found
 
 
 def _smallest_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -73,11 +78,31 @@ def _smallest_of(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+@dataclass
+class _Slice:
+    """Stretches of windows with a common anchor, from their first to their last window, by places in the slice."""
+
+    start: int
+    names: np.ndarray  # of the prefixes that anchors are chosen by
+    halves: np.ndarray  # of prefixes that are at least half a window long
+    first: np.ndarray
+    last: np.ndarray
+    anchor: np.ndarray
+    ids: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> _Slice:
+        own = (a[chosen] for a in (self.first, self.last, self.anchor, self.ids))
+        return _Slice(self.start, self.names, self.halves, *own)
+
+
 class _Pack:
-    """The concatenated documents of one pack and the stretches of windows with a common anchor."""
+    """The concatenated documents of one pack."""
 
     def __init__(self, row: dict, length: int) -> None:
-        self.length, self.prefix = length, -(-length * 3 // 5)
+        self.length, self.half = length, 8
+        while 2 * self.half < length:
+            self.half *= 2
+        self.prefix = max(8, self.half // 2)
         # A window begins at least ``left`` bytes before its anchor, or ends at least ``right`` bytes after it.
         self.left = -(-(length - self.prefix) // 2)
         self.right = length - self.prefix - self.left + 1
@@ -85,43 +110,39 @@ class _Pack:
         self.ids = np.array(row["doc_ids"], np.int64)
         self.ends = np.cumsum(np.array(row["sizes"], np.int64))
 
-    def slices(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Slice start and prefix names, then for each stretch its first and last window, its anchor and document id."""
+    def slices(self) -> Iterator[_Slice]:
+        """All stretches, a slice of the pack at a time."""
         n, length = len(self.data), self.length
         broken = np.zeros(n + 1, bool)
         for end in self.ends.tolist():
             broken[max(0, end - length + 1) : end] = True
         for at in range(0, n - length + 1, _SLICE):
             part = self.data[at : at + _SLICE + length - 1]
-            names = _names(part, self.prefix)
+            names, halves = _names(part, self.prefix, self.half)
             placed = names & ~_PLACE | np.arange(len(names), dtype=np.uint64)
             anchor = (_smallest_of(placed, length - self.prefix + 1) & _PLACE).astype(np.int64)
             cut = broken[at : at + len(anchor)]
             first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (cut[1:] != cut[:-1])]))
             last = np.append(first, len(anchor))[1:] - 1
-            whole = ~cut[first]
-            first, last = first[whole], last[whole]
             ids = self.ids[np.searchsorted(self.ends, at + first, side="right")]
-            yield at, names, first, last, anchor[first], ids
+            yield _Slice(at, names, halves, first, last, anchor[first], ids).only(~cut[first])
 
-    def stretch_names(self, names: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two names for the whole text of each stretch: three prefixes cover it."""
-        end = last + self.length - self.prefix
-        parts = names[first], names[(first + end) // 2], names[end] + (end - first).astype(np.uint64)
+    def stretch_names(self, s: _Slice) -> tuple[np.ndarray, np.ndarray]:
+        """Two names for the whole text of each stretch: three halves of a window cover it."""
+        end = s.last + self.length - self.half
+        parts = s.halves[s.first], s.halves[(s.first + end) // 2], s.halves[end] + (end - s.first).astype(np.uint64)
         return tuple(_pair(_pair(parts[0], parts[1], by), parts[2], by) for by in (_A, _C))
 
-    def longer_names(
-        self, names: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def longer_names(self, s: _Slice) -> tuple[np.ndarray, np.ndarray]:
         """Names of the anchor's prefix extended to the left and to the right; 0 where no window reaches so far."""
-        before, after = np.maximum(anchor - self.left, 0), np.minimum(anchor + self.right, len(names) - 1)
-        left = np.where(first <= anchor - self.left, _pair(names[before], names[anchor]), 0)
-        right = np.where(last > anchor - self.left, _pair(names[anchor], names[after], _C), 0)
+        before, after = np.maximum(s.anchor - self.left, 0), np.minimum(s.anchor + self.right, len(s.names) - 1)
+        left = np.where(s.first <= s.anchor - self.left, _pair(s.names[before], s.names[s.anchor]), 0)
+        right = np.where(s.last > s.anchor - self.left, _pair(s.names[s.anchor], s.names[after], _C), 0)
         return left, right
 
-    def windows(self, names: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pair of prefix names that makes up each window."""
-        return names[at], names[at + self.length - self.prefix]
+    def windows(self, s: _Slice, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pair of names that makes up each window."""
+        return s.halves[at], s.halves[at + self.length - self.half]
 
 
 def _spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,15 +152,15 @@ def _spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.arange(len(own)) - np.repeat(np.cumsum(size) - size, size) + first[own], own
 
 
-def _distinct(keys: list[np.ndarray], ids: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Each distinct key with its smallest id, and whether it has several ids."""
-    order = np.lexsort([ids, *keys[::-1]])
-    keys, ids = [k[order] for k in keys], ids[order]
-    new = np.ones(len(ids), bool)
-    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
-    start = np.flatnonzero(new)
-    last = np.append(start, len(ids))[1:] - 1
-    return [k[start] for k in keys], ids[start], ids[last] != ids[start]
+def _ends_of_groups(keys: list[np.ndarray], values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each distinct key with its smallest value, and once more with its largest if that is another."""
+    order = np.lexsort([values, *keys[::-1]])
+    keys, values = [k[order] for k in keys], values[order]
+    new = np.ones(len(values) + 1, bool)
+    new[1:-1] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+    chosen = np.concatenate([first, last[values[first] != values[last]]])
+    return *(k[chosen] for k in keys), values[chosen]
 
 
 class _Lookup:
@@ -231,126 +252,99 @@ def _pack_up(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, schema)
 
 
+def _report(names: str, row: dict, columns: list[np.ndarray]) -> dict[str, pa.Array]:
+    """Columns of a pack's report, with the pack's number."""
+    number = pa.array(np.full(len(columns[0]), row["pack"].as_py()))
+    return dict(zip(names.split(), map(_signed, columns))) | {"pack": number}
+
+
 def _shared_anchors(packs: DataFrame, length: int) -> DataFrame:
     """``(pack, anchors)``: the names of anchors that occur in several documents."""
 
     def work(pack: _Pack, row: dict) -> dict[str, pa.Array]:
-        found = [(names[anchor], ids) for _, names, _, _, anchor, ids in pack.slices()]
+        found = [(s.names[s.anchor], s.ids) for s in pack.slices()]
         if not found:
             return {}
-        (names,), _, several = _distinct([np.concatenate([f[0] for f in found])], np.concatenate([f[1] for f in found]))
-        # A name that several documents of the pack share counts twice.
-        names = np.concatenate([names, names[several]])
-        return {"anchor": _signed(names), "pack": pa.array(np.full(len(names), row["pack"].as_py()))}
-
-    return (
-        _each_pack(packs, length, work, "anchor long, pack long")
-        .groupBy("anchor")
-        .agg(F.count("*").alias("n"), F.collect_set("pack").alias("packs"))
-        .where("n > 1")
-        .select("anchor", F.explode("packs").alias("pack"))
-        .groupBy("pack")
-        .agg(F.collect_list("anchor").alias("anchors"))
-    )
+        # An anchor that several documents of the pack have is reported twice.
+        names, _ = _ends_of_groups([np.concatenate([f[0] for f in found])], np.concatenate([f[1] for f in found]))
+        return _report("anchor", row, [names])
 
+    reports = _each_pack(packs, length, work, "anchor long, pack long")
+    judged = reports.withColumn("n", F.count("*").over(Window.partitionBy("anchor")))
+    return judged.where("n > 1").groupBy("pack").agg(F.collect_list("anchor").alias("anchors"))
 
-def _stretches(packs: DataFrame, length: int) -> DataFrame:
-    """``(pack, stretches)``: for each stretch with a shared anchor the first document that has it."""
-
-    def work(pack: _Pack, row: dict) -> dict[str, pa.Array]:
-        shared, found = _Lookup(_column(row["anchors"]).view(np.uint64)), []
-        for _, names, first, last, anchor, ids in pack.slices():
-            (known,) = shared.find(names[anchor])
-            first, last, anchor = first[known], last[known], anchor[known]
-            found.append(
-                (*pack.stretch_names(names, first, last), *pack.longer_names(names, first, last, anchor), ids[known])
-            )
-        *keys, ids = map(np.concatenate, zip(*found))
-        keys, ids, _ = _distinct(keys, ids)
-        columns = {k: _signed(v) for k, v in zip(("name", "other", "left", "right"), keys)}
-        return columns | {"doc_id": pa.array(ids), "pack": pa.array(np.full(len(ids), row["pack"].as_py()))}
-
-    stretches = stored(
-        _each_pack(packs, length, work, "name long, other long, left long, right long, doc_id long, pack long")
-        .groupBy("name", "other", "left", "right")
-        .agg(F.min("doc_id").alias("first_id"), F.collect_set("pack").alias("packs")),
-        "stretches",
-    )
-    release_shuffles(packs)
-    judged = stretches
-    for side in ("left", "right"):
-        several = stretches.where(f"{side} != 0").groupBy(side).agg(F.count("*").alias("n")).where("n > 1")
-        several = stored(several.select(side, F.lit(True).alias(f"open_{side}")), f"open-{side}")
-        judged = judged.join(several, side, "left")
-    opened = [F.coalesce(f"open_{side}", F.lit(False)).alias(f"open_{side}") for side in ("left", "right")]
-    return (
-        judged.select(F.explode("packs").alias("pack"), F.struct("name", "first_id", *opened).alias("stretch"))
-        .groupBy("pack")
-        .agg(F.collect_list("stretch").alias("stretches"))
-    )
 
+def _recurring(reports: DataFrame) -> DataFrame:
+    """``(pack, known)``: for each name ``(a, b)`` that has several values in ``reports``, the smallest of them."""
+    same = Window.partitionBy("a", "b")
+    judged = reports.withColumns({"first": F.min("value").over(same), "last": F.max("value").over(same)})
+    return judged.where("first < last").groupBy("pack").agg(F.collect_list(F.struct("a", "b", "first")).alias("known"))
 
-def _known_stretches(row: dict) -> _Lookup:
-    value = row["stretches"]
-    return _Lookup(*(_column(value, f) for f in ("name", "first_id", "open_left", "open_right")))
 
+def _stretches(packs: DataFrame, length: int) -> DataFrame:
+    """``(pack, known)``: stretches that several documents have, and longer prefixes that several stretches have."""
 
-def _judge(pack: _Pack, known: _Lookup) -> Iterator[tuple]:
-    """Per slice: stretches that an earlier document has, and windows to be compared one by one."""
-    for at, names, first, last, anchor, ids in pack.slices():
-        found, first_id, left, right = known.find(pack.stretch_names(names, first, last)[0].view(np.int64))
-        first, last, anchor, ids = first[found], last[found], anchor[found], ids[found]
-        repeated, turn = ids > first_id, anchor - pack.left
-        parts = []
-        for own, a, b in ((left, first, np.minimum(last, turn)), (right, np.maximum(first, turn + 1), last)):
-            own = own.astype(bool) & ~repeated & (a <= b)
+    def work(pack: _Pack, row: dict) -> dict[str, pa.Array]:
+        shared, found = _Lookup(_column(row["anchors"]).view(np.uint64)), []
+        for s in pack.slices():
+            (known,) = shared.find(s.names[s.anchor])
+            s = s.only(known)
+            names, others = pack.stretch_names(s)
+            found.append((names, others, s.ids))
+            for longer in pack.longer_names(s):
+                own = longer != 0
+                found.append((longer[own], np.zeros(own.sum(), np.uint64), names[own].view(np.int64)))
+        a, b, value = map(np.concatenate, zip(*found))
+        return _report("a b value", row, list(_ends_of_groups([a, b], value)))
+
+    return _recurring(_each_pack(packs, length, work, "a long, b long, value long, pack long"))
+
+
+def _known(value: pa.Scalar) -> _Lookup:
+    """The smallest value by the name that a pair of names gives."""
+    a, b, first = (_column(value, f) for f in ("a", "b", "first"))
+    return _Lookup(_pair(a.view(np.uint64), b.view(np.uint64)), first)
+
+
+def _judge(pack: _Pack, known: _Lookup) -> Iterator[tuple[_Slice, np.ndarray, np.ndarray]]:
+    """Per slice: stretches that an earlier document has, and windows to be compared one by one, with their ids."""
+    for s in pack.slices():
+        found, first_id = known.find(_pair(*pack.stretch_names(s)))
+        repeated = np.zeros(len(s.ids), bool)
+        repeated[found] = s.ids[found] > first_id
+        turn, parts = s.anchor - pack.left, []
+        left, right = (known.find(_pair(n, np.zeros_like(n)))[0] & (n != 0) for n in pack.longer_names(s))
+        for own, a, b in ((left, s.first, np.minimum(s.last, turn)), (right, np.maximum(s.first, turn + 1), s.last)):
+            own = own & ~repeated & (a <= b)
             windows, which = _spread(a[own], b[own])
-            parts.append((windows, ids[own][which]))
-        windows, owners = (np.concatenate(p) for p in zip(*parts))
-        yield at, first[repeated], last[repeated], windows, owners, pack.windows(names, windows)
+            parts.append((windows, s.ids[own][which]))
+        yield s.only(repeated), *(np.concatenate(p) for p in zip(*parts))
 
 
 def _windows(packs: DataFrame, length: int) -> DataFrame:
-    """``(pack, windows)``: for each window in open stretches, if several documents have it, the first that does."""
+    """``(pack, known)``: windows that had to be compared one by one and that several documents have."""
 
     def work(pack: _Pack, row: dict) -> dict[str, pa.Array]:
-        found = [(*names, ids) for *_, ids, names in _judge(pack, _known_stretches(row))]
+        found = [(*pack.windows(s, at), ids) for s, at, ids in _judge(pack, _known(row["known"]))]
         if not found:
             return {}
         a, b, ids = map(np.concatenate, zip(*found))
-        (a, b), ids, several = _distinct([a, b], ids)
-        columns = {"a": _signed(a), "b": _signed(b), "doc_id": pa.array(ids), "several": pa.array(several)}
-        return columns | {"pack": pa.array(np.full(len(ids), row["pack"].as_py()))}
-
-    return (
-        _each_pack(packs, length, work, "a long, b long, doc_id long, several boolean, pack long")
-        .groupBy("a", "b")
-        .agg(
-            F.min("doc_id").alias("first_id"),
-            F.max("doc_id").alias("last_id"),
-            F.max("several").alias("several"),
-            F.collect_set("pack").alias("packs"),
-        )
-        .where("first_id < last_id or several")
-        .select(F.explode("packs").alias("pack"), F.struct("a", "b", "first_id").alias("window"))
-        .groupBy("pack")
-        .agg(F.collect_list("window").alias("windows"))
-    )
+        return _report("a b value", row, list(_ends_of_groups([a, b], ids)))
+
+    return _recurring(_each_pack(packs, length, work, "a long, b long, value long, pack long"))
 
 
 def _cut(packs: DataFrame, length: int) -> DataFrame:
     """Every document with the spans that earlier documents have, and what is left of it."""
 
     def work(pack: _Pack, row: dict) -> dict[str, pa.Array]:
-        value = row["windows"]
-        a, b = (_column(value, f).view(np.uint64) for f in ("a", "b"))
-        shared = _Lookup(_pair(a, b), _column(value, "first_id"))
+        shared = _known(row["windows"])
         edge = np.zeros(len(pack.data) + 1, np.int32)
-        for at, first, last, windows, ids, names in _judge(pack, _known_stretches(row)):
-            found, first_id = shared.find(_pair(*names))
+        for s, windows, ids in _judge(pack, _known(row["known"])):
+            found, first_id = shared.find(_pair(*pack.windows(s, windows)))
             single = windows[found][ids[found] > first_id]
-            np.add.at(edge, at + np.concatenate([first, single]), 1)
-            np.add.at(edge, at + length + np.concatenate([last, single]), -1)
+            np.add.at(edge, s.start + np.concatenate([s.first, single]), 1)
+            np.add.at(edge, s.start + length + np.concatenate([s.last, single]), -1)
         gone = np.cumsum(edge[:-1]) > 0
         spans, kept, start = [], [], 0
         for end in pack.ends.tolist():
@@ -401,9 +395,11 @@ def remove_repeats(documents: DataFrame, length: int = 50, doc_id: str = "doc_id
     packs = whole.drop("others")
     anchors = stored(_shared_anchors(packs, length), "shared-anchors")
     release_shuffles(packs)
-    stretches = stored(_stretches(packs.join(anchors, "pack"), length), "stretch-owners")
+    stretches = stored(_stretches(packs.join(anchors, "pack"), length), "recurring-stretches")
+    discard(anchors)
     release_shuffles(packs)
-    windows = stored(_windows(packs.join(stretches, "pack"), length), "window-owners")
+    windows = stored(_windows(packs.join(stretches, "pack"), length), "recurring-windows")
     release_shuffles(packs)
+    windows = windows.withColumnRenamed("known", "windows")
     cut = _cut(whole.join(stretches, "pack", "left").join(windows, "pack", "left"), length)
     return cut.select("doc_id", "others.*", "spans", "kept").drop("_row")

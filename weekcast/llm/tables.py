@@ -5,11 +5,14 @@ from __future__ import annotations
 import gc
 import time
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
 from weekcast.sources.storage import shared_root
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table of its own in the shared folder and read it back.
@@ -20,7 +23,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_root(spark)}/weekcast/llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` has written, once nothing reads them any more."""
+    for table in tables:
+        jvm, context = table.sparkSession.sparkContext._jvm, table.sparkSession.sparkContext._jsc
+        path = jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+        path.getFileSystem(context.hadoopConfiguration()).delete(path, True)
 
 
 def release_shuffles(df: DataFrame) -> None:
