@@ -41,6 +41,7 @@ PACK_BYTES = 8 << 20
 #: Windows looked at together; bounds memory for documents of any length.
 _SLICE = 1 << 18
 _PLACE = np.uint64((1 << 21) - 1)
+_REPORT = "a long, b long, value long, pack long"
 _NO_ID = np.iinfo(np.int64).max
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
 
@@ -274,46 +275,69 @@ def _shared_anchors(packs: DataFrame, length: int) -> DataFrame:
     return judged.where("n > 1").groupBy("pack").agg(F.collect_list("anchor").alias("anchors"))
 
 
-def _recurring(reports: DataFrame) -> DataFrame:
-    """``(pack, known)``: for each name ``(a, b)`` that has several values in ``reports``, the smallest of them."""
+def _recurring(reports: DataFrame, name: str, later_only: bool = True) -> DataFrame:
+    """``(pack, name)``: for each key ``(a, b)`` with several values in ``reports``, the smallest of them.
+
+    Packs that have nothing beyond that smallest value need no answer, unless all are asked for.
+    """
     same = Window.partitionBy("a", "b")
     judged = reports.withColumns({"first": F.min("value").over(same), "last": F.max("value").over(same)})
-    return judged.where("first < last").groupBy("pack").agg(F.collect_list(F.struct("a", "b", "first")).alias("known"))
+    judged = judged.where("first < value" if later_only else "first < last")
+    return judged.groupBy("pack").agg(F.collect_list(F.struct("a", "b", "first")).alias(name))
+
+
+def _known(value: pa.Scalar) -> _Lookup:
+    """The smallest value by the name that a pair of names gives."""
+    a, b, first = (_column(value, f) for f in ("a", "b", "first"))
+    return _Lookup(_pair(a.view(np.uint64), b.view(np.uint64)), first)
 
 
 def _stretches(packs: DataFrame, length: int) -> DataFrame:
-    """``(pack, known)``: stretches that several documents have, and longer prefixes that several stretches have."""
+    """``(pack, stretches)``: stretches that an earlier document has."""
 
     def work(pack: _Pack, row: dict) -> dict[str, pa.Array]:
         shared, found = _Lookup(_column(row["anchors"]).view(np.uint64)), []
         for s in pack.slices():
-            (known,) = shared.find(s.names[s.anchor])
-            s = s.only(known)
-            names, others = pack.stretch_names(s)
-            found.append((names, others, s.ids))
-            for longer in pack.longer_names(s):
-                own = longer != 0
-                found.append((longer[own], np.zeros(own.sum(), np.uint64), names[own].view(np.int64)))
-        a, b, value = map(np.concatenate, zip(*found))
-        return _report("a b value", row, list(_ends_of_groups([a, b], value)))
+            s = s.only(shared.find(s.names[s.anchor])[0])
+            found.append((*pack.stretch_names(s), s.ids))
+        a, b, ids = map(np.concatenate, zip(*found))
+        return _report("a b value", row, list(_ends_of_groups([a, b], ids)))
 
-    return _recurring(_each_pack(packs, length, work, "a long, b long, value long, pack long"))
+    return _recurring(_each_pack(packs, length, work, _REPORT), "stretches")
 
 
-def _known(value: pa.Scalar) -> _Lookup:
-    """The smallest value by the name that a pair of names gives."""
-    a, b, first = (_column(value, f) for f in ("a", "b", "first"))
-    return _Lookup(_pair(a.view(np.uint64), b.view(np.uint64)), first)
+def _repeated(pack: _Pack, s: _Slice, stretches: _Lookup) -> np.ndarray:
+    """Which stretches an earlier document has. What they share with others, that document shares as well."""
+    found, first_id = stretches.find(_pair(*pack.stretch_names(s)))
+    repeated = np.zeros(len(s.ids), bool)
+    repeated[found] = s.ids[found] > first_id
+    return repeated
 
 
-def _judge(pack: _Pack, known: _Lookup) -> Iterator[tuple[_Slice, np.ndarray, np.ndarray]]:
+def _sides(packs: DataFrame, length: int) -> DataFrame:
+    """``(pack, sides)``: longer prefixes that several different stretches have."""
+
+    def work(pack: _Pack, row: dict) -> dict[str, pa.Array]:
+        shared, stretches = _Lookup(_column(row["anchors"]).view(np.uint64)), _known(row["stretches"])
+        found = []
+        for s in pack.slices():
+            s = s.only(shared.find(s.names[s.anchor])[0])
+            s = s.only(~_repeated(pack, s, stretches))
+            names = pack.stretch_names(s)[0].view(np.int64)
+            found += [(side[side != 0], names[side != 0]) for side in pack.longer_names(s)]
+        sides, names = map(np.concatenate, zip(*found))
+        sides, names = _ends_of_groups([sides], names)
+        return _report("a b value", row, [sides, np.zeros_like(sides), names])
+
+    return _recurring(_each_pack(packs, length, work, _REPORT), "sides", later_only=False)
+
+
+def _judge(pack: _Pack, row: dict) -> Iterator[tuple[_Slice, np.ndarray, np.ndarray]]:
     """Per slice: stretches that an earlier document has, and windows to be compared one by one, with their ids."""
+    stretches, sides = _known(row["stretches"]), _known(row["sides"])
     for s in pack.slices():
-        found, first_id = known.find(_pair(*pack.stretch_names(s)))
-        repeated = np.zeros(len(s.ids), bool)
-        repeated[found] = s.ids[found] > first_id
-        turn, parts = s.anchor - pack.left, []
-        left, right = (known.find(_pair(n, np.zeros_like(n)))[0] & (n != 0) for n in pack.longer_names(s))
+        repeated, turn, parts = _repeated(pack, s, stretches), s.anchor - pack.left, []
+        left, right = (sides.find(_pair(n, np.zeros_like(n)))[0] & (n != 0) for n in pack.longer_names(s))
         for own, a, b in ((left, s.first, np.minimum(s.last, turn)), (right, np.maximum(s.first, turn + 1), s.last)):
             own = own & ~repeated & (a <= b)
             windows, which = _spread(a[own], b[own])
@@ -322,16 +346,16 @@ def _judge(pack: _Pack, known: _Lookup) -> Iterator[tuple[_Slice, np.ndarray, np
 
 
 def _windows(packs: DataFrame, length: int) -> DataFrame:
-    """``(pack, known)``: windows that had to be compared one by one and that several documents have."""
+    """``(pack, windows)``: windows that had to be compared one by one and that an earlier document has."""
 
     def work(pack: _Pack, row: dict) -> dict[str, pa.Array]:
-        found = [(*pack.windows(s, at), ids) for s, at, ids in _judge(pack, _known(row["known"]))]
+        found = [(*pack.windows(s, at), ids) for s, at, ids in _judge(pack, row)]
         if not found:
             return {}
         a, b, ids = map(np.concatenate, zip(*found))
         return _report("a b value", row, list(_ends_of_groups([a, b], ids)))
 
-    return _recurring(_each_pack(packs, length, work, "a long, b long, value long, pack long"))
+    return _recurring(_each_pack(packs, length, work, _REPORT), "windows")
 
 
 def _cut(packs: DataFrame, length: int) -> DataFrame:
@@ -340,7 +364,7 @@ def _cut(packs: DataFrame, length: int) -> DataFrame:
     def work(pack: _Pack, row: dict) -> dict[str, pa.Array]:
         shared = _known(row["windows"])
         edge = np.zeros(len(pack.data) + 1, np.int32)
-        for s, windows, ids in _judge(pack, _known(row["known"])):
+        for s, windows, ids in _judge(pack, row):
             found, first_id = shared.find(_pair(*pack.windows(s, windows)))
             single = windows[found][ids[found] > first_id]
             np.add.at(edge, s.start + np.concatenate([s.first, single]), 1)
@@ -393,13 +417,17 @@ def remove_repeats(documents: DataFrame, length: int = 50, doc_id: str = "doc_id
     )
     whole = stored(_pack_up(rows), "packs")
     packs = whole.drop("others")
-    anchors = stored(_shared_anchors(packs, length), "shared-anchors")
-    release_shuffles(packs)
-    stretches = stored(_stretches(packs.join(anchors, "pack"), length), "recurring-stretches")
+
+    def step(found: DataFrame, name: str) -> DataFrame:
+        table = stored(found, name)
+        release_shuffles(packs)
+        return table
+
+    anchors = step(_shared_anchors(packs, length), "shared-anchors")
+    stretches = step(_stretches(packs.join(anchors, "pack"), length), "repeated-stretches")
+    sides = step(_sides(packs.join(anchors, "pack").join(stretches, "pack", "left"), length), "shared-sides")
     discard(anchors)
-    release_shuffles(packs)
-    windows = stored(_windows(packs.join(stretches, "pack"), length), "recurring-windows")
-    release_shuffles(packs)
-    windows = windows.withColumnRenamed("known", "windows")
-    cut = _cut(whole.join(stretches, "pack", "left").join(windows, "pack", "left"), length)
+    judged = stretches.join(sides, "pack", "full")
+    windows = step(_windows(packs.join(judged, "pack"), length), "repeated-windows")
+    cut = _cut(whole.join(judged, "pack", "left").join(windows, "pack", "left"), length)
     return cut.select("doc_id", "others.*", "spans", "kept").drop("_row")
