@@ -276,20 +276,29 @@ def _shared_anchors(packs: DataFrame, length: int) -> DataFrame:
 
 
 def _recurring(reports: DataFrame, name: str, later_only: bool = True) -> DataFrame:
-    """``(pack, name)``: for each key ``(a, b)`` with several values in ``reports``, the smallest of them.
+    """``(pack, name)``: for each name ``(a, b)`` with several values in ``reports``, its key and the smallest value.
 
-    Packs that have nothing beyond that smallest value need no answer, unless all are asked for.
+    Packs that have nothing beyond that smallest value need no answer. Without
+    ``later_only`` all packs get one, but with 0 for the value.
     """
     same = Window.partitionBy("a", "b")
     judged = reports.withColumns({"first": F.min("value").over(same), "last": F.max("value").over(same)})
     judged = judged.where("first < value" if later_only else "first < last")
-    return judged.groupBy("pack").agg(F.collect_list(F.struct("a", "b", "first")).alias(name))
+    answer = F.struct(
+        F.col("a").bitwiseXOR(F.shiftrightunsigned("b", 1)).alias("key"),
+        (F.col("first") if later_only else F.lit(0).cast("long")).alias("first"),
+    )
+    return judged.groupBy("pack").agg(F.collect_list(answer).alias(name))
+
+
+def _key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The key by which a pack finds the answer for a pair of names."""
+    return a ^ b >> np.uint64(1)
 
 
 def _known(value: pa.Scalar) -> _Lookup:
-    """The smallest value by the name that a pair of names gives."""
-    a, b, first = (_column(value, f) for f in ("a", "b", "first"))
-    return _Lookup(_pair(a.view(np.uint64), b.view(np.uint64)), first)
+    """The smallest value by key."""
+    return _Lookup(_column(value, "key").view(np.uint64), _column(value, "first"))
 
 
 def _stretches(packs: DataFrame, length: int) -> DataFrame:
@@ -308,7 +317,7 @@ def _stretches(packs: DataFrame, length: int) -> DataFrame:
 
 def _repeated(pack: _Pack, s: _Slice, stretches: _Lookup) -> np.ndarray:
     """Which stretches an earlier document has. What they share with others, that document shares as well."""
-    found, first_id = stretches.find(_pair(*pack.stretch_names(s)))
+    found, first_id = stretches.find(_key(*pack.stretch_names(s)))
     repeated = np.zeros(len(s.ids), bool)
     repeated[found] = s.ids[found] > first_id
     return repeated
@@ -337,7 +346,7 @@ def _judge(pack: _Pack, row: dict) -> Iterator[tuple[_Slice, np.ndarray, np.ndar
     stretches, sides = _known(row["stretches"]), _known(row["sides"])
     for s in pack.slices():
         repeated, turn, parts = _repeated(pack, s, stretches), s.anchor - pack.left, []
-        left, right = (sides.find(_pair(n, np.zeros_like(n)))[0] & (n != 0) for n in pack.longer_names(s))
+        left, right = (sides.find(n)[0] for n in pack.longer_names(s))
         for own, a, b in ((left, s.first, np.minimum(s.last, turn)), (right, np.maximum(s.first, turn + 1), s.last)):
             own = own & ~repeated & (a <= b)
             windows, which = _spread(a[own], b[own])
@@ -365,7 +374,7 @@ def _cut(packs: DataFrame, length: int) -> DataFrame:
         shared = _known(row["windows"])
         edge = np.zeros(len(pack.data) + 1, np.int32)
         for s, windows, ids in _judge(pack, row):
-            found, first_id = shared.find(_pair(*pack.windows(s, windows)))
+            found, first_id = shared.find(_key(*pack.windows(s, windows)))
             single = windows[found][ids[found] > first_id]
             np.add.at(edge, s.start + np.concatenate([s.first, single]), 1)
             np.add.at(edge, s.start + length + np.concatenate([s.last, single]), -1)
