@@ -1,5 +1,6 @@
 """CSV inputs with awkward labels, and the small inspection helpers."""
 
+from weekcast.plans.ingest import import_csv_files
 from weekcast.sources.storage import path_safe
 from weekcast.sources.text_tables import preview_rows, read_csv_table, read_segment
 
@@ -50,3 +51,32 @@ def test_single_csv_file(spark, tmp_path):
     assert lines[0] == "id,demand" and len(lines) == 101
     # The local file system keeps a hidden checksum file beside each file.
     assert [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == ["out.csv"]
+
+
+def test_csv_columns_are_found_by_name_and_bad_records_kept_apart(spark, tmp_path):
+    # Made-up records: other column order, an unknown column, line breaks and quotes in a town, empty and missing text.
+    lines = [
+        "state,note,depot_id,town",
+        'NORTE,x,1," two\r\nlines, ""quoted"" "',
+        'SÚR,,2,""',
+        ",,3,",
+        "NORTE,y,four,2001 AG. X",
+        "NORTE,y,5",
+    ]
+    source = tmp_path / "csv"
+    source.mkdir()
+    (source / "depot_towns.csv").write_bytes("\n".join(lines).encode())
+    (source / "deliveries.csv").write_text("demand,week,recorded_at\n2.7,9,2026-03-03T10:00:00.123456\nabc,9,\n,ten,\n")
+    (source / "forecast_requests.csv").write_text("week,id\n10,7\n")
+    out = str(tmp_path / "tables")
+    rows = import_csv_files(spark, str(source), out).collect()
+    depots = {r.depot_id: (r.town, r.state) for r in rows if r.source == "depots"}
+    assert depots == {1: (' two\r\nlines, "quoted" ', "NORTE"), 2: ("", "SÚR"), 3: (None, None)}
+    assert sorted((r.week, r.demand or 0, str(r.recorded_at)) for r in rows if r.source == "history") == [
+        (9, 0, "None"),
+        (9, 2, "2026-03-03 10:00:00.123456"),
+    ]
+    assert [(r.id, r.week, r.town) for r in rows if r.source == "requests"] == [(7, 10, None)]
+    bad = [r.bad_record for r in spark.read.parquet(f"{out}/quarantine/depot_towns").collect()]
+    assert sorted(bad) == ["NORTE,y,5", "NORTE,y,four,2001 AG. X"]
+    assert [r.bad_record for r in spark.read.parquet(f"{out}/quarantine/deliveries").collect()] == [",ten,"]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from weekcast.plans.inputs import Inputs
 from weekcast.sources import ingest, sinks, tables
 from weekcast.sources.storage import job_dir
+from weekcast.sources.text_tables import BAD_RECORD, read_csv_records
 
 
 def ingest_depot_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,3 +61,28 @@ def ingest_forecast_requests(spark: SparkSession, data_dir: str, out_dir: str |
     stored = spark.read.parquet(f"{out_dir}/requests")
     sinks.write_table(stored.where(~F.col("forecastable")), f"{out_dir}/unknown_depot")
     return stored
+
+
+#: Tables that arrive as CSV files, and what their rows are called in the overview of an import.
+CSV_SOURCES = {"deliveries": "history", "forecast_requests": "requests", "depot_towns": "depots"}
+
+
+def import_csv_files(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Load the CSV files of history, requests and depot lookup into typed tables; return all their rows.
+
+    ``csv_dir`` holds a file or folder ``<table>.csv`` for each. The typed tables
+    replace earlier ones under ``out_dir``, which every other job can then take
+    as its data folder. Records that do not fit the declared types go to
+    ``quarantine/<table>`` with their text. Columns that a table lacks are NULL
+    in the returned rows.
+    """
+    parts = []
+    for name, source in CSV_SOURCES.items():
+        records = read_csv_records(spark, f"{csv_dir}/{name}.csv", name)
+        sinks.write_table(records.where(F.col(BAD_RECORD).isNull()).drop(BAD_RECORD), tables.table_path(out_dir, name))
+        sinks.write_table(records.where(F.col(BAD_RECORD).isNotNull()), f"{out_dir}/quarantine/{name}")
+        parts.append(tables.read_table(spark, out_dir, name).withColumn("source", F.lit(source)))
+    history, requests, depots = parts
+    everything = requests.unionByName(history, allowMissingColumns=True).unionByName(depots, allowMissingColumns=True)
+    columns = ["source", "id", *tables.DELIVERIES.names, "town", "state"]
+    return everything.select(columns)

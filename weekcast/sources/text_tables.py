@@ -1,7 +1,8 @@
 """Delimited-text inputs and small inspection helpers.
 
 Sales exports often arrive as CSV with a header line. They are read with
-the same declared schemas as the Parquet tables, never by inferring types,
+the same declared schemas as the Parquet tables, never by inferring types.
+Columns are found by their names in the header, so their order is free,
 and the demand column goes through a tolerant cast: text such as ``2.7``
 becomes 2 (truncated) and anything that is not a number becomes NULL,
 instead of failing the whole load.
@@ -24,28 +25,52 @@ def cast_count(col: Column) -> Column:
     return col.try_cast("double").try_cast("int")
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a CSV export of table ``name`` (header line, UTF-8, quoted fields, any line ends).
+#: Holds the text of records that do not fit the declared types; null for all others.
+BAD_RECORD = "bad_record"
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "multiLine": True,
+    "quote": '"',
+    "escape": '"',
+    # Stands for an unquoted empty field, so that a quoted one stays an empty text.
+    "nullValue": "\x00null",
+}
+
+
+def read_csv_records(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """All records of a CSV export of table ``name``, with the text of bad ones in ``bad_record``.
 
-    Integer count columns are read as text and cast with :func:`cast_count`;
-    every other column takes its declared type.
+    Expects a header line, UTF-8 and any line ends; quoted fields may hold
+    commas, quotes and line breaks. Columns may come in any order, but in the
+    same one in all files under ``path``. Declared columns that the header
+    lacks are NULL, and others are ignored. Integer count columns are read as
+    text and cast with :func:`cast_count`. A record is bad if it has too many or
+    too few fields or a value that its column's type does not allow; what fits
+    is still there.
     """
     declared: T.StructType = SCHEMAS[name]
     counts = {f.name for f in declared.fields if f.name in COUNT_COLUMNS}
-    as_text = T.StructType(
-        [T.StructField(f.name, T.StringType() if f.name in counts else f.dataType) for f in declared.fields]
-    )
+    types = {f.name: T.StringType() if f.name in counts else f.dataType for f in declared.fields}
+    header = spark.read.options(**_DIALECT).csv(path).columns
+    schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
     raw = (
-        spark.read.schema(as_text)
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .option("multiLine", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
+        spark.read.schema(schema.add(BAD_RECORD, T.StringType()))
+        .options(**_DIALECT, mode="PERMISSIVE", columnNameOfCorruptRecord=BAD_RECORD, enforceSchema=False)
         .csv(path)
     )
-    return raw.select(*[cast_count(F.col(f.name)).alias(f.name) if f.name in counts else F.col(f.name) for f in declared.fields])
+
+    def column(f: T.StructField) -> Column:
+        if f.name not in header:
+            return F.lit(None).cast(f.dataType).alias(f.name)
+        return (cast_count(F.col(f.name)) if f.name in counts else F.col(f.name)).alias(f.name)
+
+    return raw.select(*map(column, declared.fields), BAD_RECORD)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The records of a CSV export in the form of table ``name``; values that do not fit are NULL."""
+    return read_csv_records(spark, path, name).drop(BAD_RECORD)
 
 
 def read_segment(spark: SparkSession, root: str, segment: str, schema: T.StructType | None = None) -> DataFrame:
