@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -54,3 +55,22 @@ def test_small_batches_give_the_same_ids(vocabulary_file, monkeypatch):
 
 def test_empty_table(spark, vocabulary_file):
     assert bpe.encode(spark.createDataFrame([], "doc_id long, text string"), vocabulary_file).count() == 0
+
+
+def test_every_character_is_encoded_as_the_library_does(vocabulary_file):
+    characters = [chr(c) for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["a".join(["", *characters[at : at + 500], ""]) for at in range(0, len(characters), 500)]
+    texts += [" ".join(characters[at : at + 500]) for at in range(0, len(characters), 500)]
+    codes, _ = bpe.encode_texts(bpe.vocabulary(vocabulary_file), texts)
+    library = Tokenizer.from_file(vocabulary_file)
+    for text, found, want in zip(texts, codes, library.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(found, "<i4").tolist() == want.ids, repr(text)[:80]
+
+
+def test_long_words(vocabulary_file):
+    rng = random.Random(6)
+    library = Tokenizer.from_file(vocabulary_file)
+    texts = ["a" * 20_000, "ab" * 10_001, "".join(rng.choices("aeinrst", k=20_000)), "=" * 9_999, "a" * 1_000_000]
+    codes, _ = bpe.encode_texts(bpe.vocabulary(vocabulary_file), texts)
+    for text, found in zip(texts, codes):
+        assert np.frombuffer(found, "<i4").tolist() == library.encode(text, add_special_tokens=False).ids

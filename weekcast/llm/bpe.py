@@ -15,7 +15,6 @@ from __future__ import annotations
 import heapq
 import json
 import re
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,9 +23,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: UTF-8 bytes of text whose distinct words are encoded together.
 BATCH_BYTES = 8 << 20
+#: Up to this character, the last of Latin Extended-A, words are lower-cased and split without the library.
+LAST_PLAIN = "\u017f"
 _NONE = np.iinfo(np.int32).max
 
 
@@ -47,6 +49,8 @@ class Vocabulary:
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
+        self.library = Tokenizer.from_file(path)
+        self.byte_of = {c: b for b, c in enumerate(byte_characters())}
         model, suffix = spec["model"], spec["model"]["end_of_word_suffix"] or ""
         ids = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -58,6 +62,11 @@ class Vocabulary:
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         keys = np.array([ids[a] << 32 | ids[b] for a, b in pairs], np.int64)
         self.merged = np.array([ids[a + b] for a, b in pairs], np.int32)
+        # Whether all rules with a merged token come after the rule that makes it.
+        earliest = np.full(len(self.tokens), _NONE, np.int64)
+        for half in (keys >> 32, keys & 0xFFFFFFFF):
+            np.minimum.at(earliest, half, np.arange(len(keys)))
+        self.in_order = earliest[self.merged] > np.arange(len(keys))
         order = np.argsort(keys)
         self.keys, self.rank_of_key = np.append(keys[order], np.iinfo(np.int64).max), np.append(order, _NONE).astype(np.int32)
         splitter = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
@@ -70,16 +79,15 @@ class Vocabulary:
         at = np.searchsorted(self.keys, keys)
         return np.where(self.keys[at] == keys, self.rank_of_key[at], _NONE)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The tokens of the ids, joined by spaces."""
-        return " ".join(self.tokens[ids])
-
     def words(self, piece: bytes) -> list[bytes]:
         """The words of a run of text without ASCII white space, normalised and lower-cased."""
         text = piece.decode("utf-8")
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text)
-        text = "".join(c.lower() for c in text) if "Σ" in text else text.lower()
+        if not text.isascii() and max(text) > LAST_PLAIN:
+            # Versions of Unicode differ in newer letters, so the library's own rules decide.
+            text = self.library.normalizer.normalize_str(text)
+            found = self.library.pre_tokenizer.pre_tokenize_str(text)
+            return [bytes(map(self.byte_of.__getitem__, w)) for w, _ in found]
+        text = text.lower()
         found = [text] if text.isalpha() else self.pattern.findall(text)
         return [w.encode("utf-8") for w in found]
 
@@ -101,8 +109,9 @@ def vocabulary(path: str) -> Vocabulary:
 def merge_words(vocab: Vocabulary, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words, one after the other, and where each word's ids end.
 
-    Within a word the lowest rank is merged first and equal ranks from the left,
-    one at a time, since a merge can create a pair of still lower rank.
+    Within a word the lowest rank is merged first and equal ranks from the left.
+    All pairs of a rank are merged at once, but one at a time in each word if
+    the merged token can be part of a pair of still lower rank.
     """
     if not words:
         return np.zeros(0, np.int32), np.zeros(0, np.int64)
@@ -150,17 +159,22 @@ def merge_words(vocab: Vocabulary, words: list[bytes]) -> tuple[np.ndarray, np.n
         at = at[rank[at] == r]
         if not len(at):
             continue
-        own = word[at]
-        first = np.ones(len(at), bool)
-        first[1:] = own[1:] != own[:-1]
-        if not first.all():
-            where[r] = [at[~first]]
-            heapq.heappush(active, r)
-            at = at[first]
+        if vocab.in_order[r]:
+            # Of pairs that overlap, as in a run of equal letters, every other one is merged.
+            apart = np.append(True, at[1:] != after[at[:-1]])
+            start = np.flatnonzero(apart)
+            at = at[(np.arange(len(at)) - np.repeat(start, np.diff(np.append(start, len(at))))) % 2 == 0]
+        else:
+            first = np.append(True, word[at[1:]] != word[at[:-1]])
+            if not first.all():
+                where[r] = [at[~first]]
+                heapq.heappush(active, r)
+                at = at[first]
         gone = after[at]
-        beyond, left = after[gone], before[at]
+        beyond = after[gone]
         symbol[at] = vocab.merged[r]
         after[at], before[beyond] = beyond, at
+        left = before[at]
         alive[gone] = False
         rank[gone] = _NONE
         rank[at] = vocab.ranks(symbol[at], symbol[beyond])
