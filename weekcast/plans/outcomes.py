@@ -113,3 +113,13 @@ def new_client_ramp_up(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.sum("demand") / F.sum("rows")).alias("mean_demand"),
         F.expm1(F.sum("log_demand") / F.sum("rows")).alias("typical_demand"),
     )
+
+
+def forecast_bias_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of forecast minus actual demand per sales channel and week: above 0 the channel is over-supplied."""
+    inp = Inputs(spark, data_dir)
+    return with_actuals(saved_model_forecasts(inp), inp).groupBy("channel_id", "week").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.count("actual").alias("scored"),
+        F.avg(F.col("prediction") - F.col("actual")).alias("bias"),
+    )

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekcast.functions.columns import units_from_score
 from weekcast.operators import features as feat
 from weekcast.operators import trees as tr
 from weekcast.operators.forecast import fixed_formula_scorer, recursive_forecast
+from weekcast.operators.quantiles import exact_quantile
 from weekcast.operators.segments import attach_segment, bounded_broadcast
 from weekcast.plans.inputs import Inputs
 from weekcast.sources import sinks
@@ -102,15 +105,19 @@ def score_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("id", "segment", "score", units_from_score("score").alias("prediction"))
 
 
-def saved_model_rmsle_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RMSE of each current saved ensemble on its segment's training rows, log scale."""
-    inp = Inputs(spark, data_dir)
+def scored_training_rows(inp: Inputs) -> DataFrame:
+    """Training rows with ``label`` and the ``score`` of their segment's current saved ensemble."""
     models = tr.current_models(inp.saved_models)
     table = feat.build_feature_table(inp.deliveries, inp.requests, inp.lookup)
     train = cut_lineage(
         table.where(F.col("role") == "train").withColumn("row_key", F.monotonically_increasing_id())
     )
-    scored = saved_tree_scorer(models, key="row_key")(train)
+    return saved_tree_scorer(models, key="row_key")(train)
+
+
+def saved_model_rmsle_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of each current saved ensemble on its segment's training rows, log scale."""
+    scored = scored_training_rows(Inputs(spark, data_dir))
     err = F.col("score") - F.col("label")
     return scored.groupBy("segment").agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
@@ -274,3 +281,72 @@ def depot_forecast_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "history_weekly_mean",
         F.when(F.col("history_weekly_mean") != 0, F.col("forecast_sum") / F.col("history_weekly_mean")).alias("ratio"),
     )
+
+
+def stock_levels_for_requests(spark: SparkSession, data_dir: str, service: float = 0.9) -> DataFrame:
+    """For every request the stock that would have met demand in ``service`` of its segment's past deliveries.
+
+    The margin on the log scale is that quantile of what the segment's training
+    rows exceeded their score by.
+    """
+    inp = Inputs(spark, data_dir)
+    misses = scored_training_rows(inp).select("segment", (F.col("label") - F.col("score")).alias("miss"))
+    margins = exact_quantile(misses, "segment", "miss", service).withColumnRenamed("quantile", "margin")
+    made = saved_model_forecasts(inp).join(F.broadcast(margins), "segment")
+    return made.select("id", "segment", "week", "prediction", "margin", F.expm1(F.col("score") + F.col("margin")).alias("stock_level"))
+
+
+PREVIEW_ORDER = ("id", "week", "depot_id", "channel_id", "route_id", "client_id", "product_id", "demand")
+
+
+def preview_stages(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
+    """The first ``rows`` rows of history, training rows, requests and forecasts per segment, the same on every run.
+
+    Spark cuts each task's rows down to the first ones before it shuffles them.
+    """
+    inp = Inputs(spark, data_dir)
+    table = cut_lineage(feat.build_feature_table(inp.deliveries, inp.requests, inp.lookup))
+    demand = F.round(F.expm1("label")).cast("int")
+    stages = {
+        "history": attach_segment(inp.deliveries.where(F.col("week") >= ForecastSpec().first_history_week), inp.lookup),
+        "training": table.where(F.col("role") == "train").withColumn("demand", demand),
+        "horizon": table.where(F.col("role") == "horizon"),
+        "forecast": saved_model_forecasts(inp).select(*RESCORE_COLUMNS),
+    }
+    types = {"id": "long", "week": "int", "channel_id": "int", "demand": "int", "lag_1": "double", "prediction": "double"}
+    columns = [*PREVIEW_ORDER, "lag_1", "prediction"]
+
+    def listed(stage: str, df: DataFrame) -> DataFrame:
+        own = ((F.col(c) if c in df.columns else F.lit(None)).cast(types.get(c, "long")).alias(c) for c in columns)
+        return df.select(F.lit(stage).alias("stage"), "segment", *own)
+
+    everything = reduce(DataFrame.unionByName, (listed(stage, df) for stage, df in stages.items()))
+    # The last two only settle the order of rows that are equal in all keys.
+    order = Window.partitionBy("stage", "segment").orderBy(*columns)
+    first = everything.withColumn("position", F.row_number().over(order)).where(F.col("position") <= rows)
+    return first.select("stage", "segment", "position", *columns)
+
+
+def roll_forward_week_11(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast week 11 again once week 10 is delivered, from its actual demand instead of its forecasts.
+
+    Stored forecasts of week 11 are replaced and those of week 10 stay.
+    Segments that have requests for week 11 but no usable model are written to
+    ``missing_models`` beside them.
+    """
+    inp, spec = Inputs(spark, data_dir), ForecastSpec(train_week=10, horizon_weeks=(11,), freq_from_week=9)
+    out_dir = out_dir or job_dir(spark, "roll_forward_week_11", data_dir)
+    models = tr.current_models(inp.saved_models)
+    earlier = saved_model_forecasts(inp).select(*RESCORE_COLUMNS)
+    sinks.write_partitioned(earlier, f"{out_dir}/forecasts", "week")
+    history = inp.deliveries.unionByName(inp.horizon_deliveries.where(F.col("week") == 10))
+    table = feat.build_feature_table(history, inp.requests, inp.lookup, spec)
+    rows = cut_lineage(table.where(F.col("role") == "horizon"))
+    scored = saved_tree_scorer(models)(rows).withColumn("prediction", units_from_score("score"))
+    scored = cut_lineage(scored.select(*RESCORE_COLUMNS))
+    sinks.write_partitioned(scored, f"{out_dir}/forecasts", "week", only=[11])
+    usable = models.where("usable").select("segment")
+    missing = rows.join(usable, "segment", "left_anti").groupBy("segment").agg(F.count(F.lit(1)).alias("requests"))
+    sinks.write_table(missing, f"{out_dir}/missing_models")
+    before = earlier.where(F.col("week") == 11).select("id", F.col("prediction").alias("earlier_prediction"))
+    return scored.join(before, "id", "left").select("id", "segment", "lag_1", "prediction", "earlier_prediction")
