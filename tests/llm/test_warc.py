@@ -1,8 +1,11 @@
 import gzip
 import hashlib
+import time
 import zlib
 from base64 import b32encode
 
+import zstandard
+
 from weekcast.llm import warc
 
 PAGE = (
@@ -69,6 +72,9 @@ def test_text_of_chunked_and_compressed_payloads():
         ("Transfer-Encoding: chunked", page),
         ("Content-Encoding: gzip", gzip.compress(page)),
         ("Content-Encoding: gzip", page),
+        ("Content-Encoding: zstd", zstandard.compress(page[:20]) + zstandard.compress(page[20:])),
+        ("Content-Encoding: zstd", page),
+        ("Content-Encoding: br", page),
         ("Content-Encoding: deflate", zlib.compress(page)),
         ("Content-Encoding: deflate", raw.compress(page) + raw.flush()),
         ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked(gzip.compress(page))),
@@ -78,3 +84,16 @@ def test_text_of_chunked_and_compressed_payloads():
         metadata, conversion = warc.derive(warc.Record({"warc-type": "response"}, block))
         assert conversion.block.decode() == "Grüße aus dem Archiv", header
         assert conversion.headers["WARC-Source-Payload-Digest"] == warc.digest(payload)
+
+
+def test_a_payload_that_cannot_be_decoded_has_metadata_only():
+    made = warc.derive(warc.parse(response(b"\x8b\x02\x80\xff\0", b"Content-Type: text/html\r\nContent-Encoding: br")))
+    assert [r.headers["WARC-Type"] for r in made] == ["metadata"]
+    assert b"http-content-encoding: br" in made[0].block
+
+
+def test_time_on_unclosed_tags_follows_the_length():
+    for tag in (b"<title>", b"<title ", b"<br ", b"<!-- ", b"<script>", b"</p", b"&amp"):
+        start = time.process_time()
+        warc.derive(warc.parse(response(b"<p>x</p>" + tag * 100_000)))
+        assert time.process_time() - start < 1, tag

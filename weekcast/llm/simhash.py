@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weekcast.llm.components import connected_components
 from weekcast.llm.tables import stored
@@ -54,16 +55,20 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row, the fingerprint as a signed 64-bit integer."""
+def fingerprints(
+    documents: DataFrame, shingle_words: int, doc_id: str = "doc_id", text: str = "text", carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """``(doc_id, fingerprint)`` of every row and its ``carried`` columns, the fingerprint as a signed 64-bit integer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            columns = [batch.column(0), pa.array(found, pa.int64()), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fingerprint", *carried])
 
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), *carried)
+    schema = T.StructType().add("doc_id", "long").add("fingerprint", "long")
+    return rows.mapInArrow(run, T.StructType([*schema, *(rows.schema[c] for c in carried)]))
 
 
 def _ring(distance: int) -> list[int]:
@@ -185,9 +190,14 @@ def _links(nodes: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicates(
-    documents: DataFrame, shingle_words: int = 4, distance: int = 4, doc_id: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    shingle_words: int = 4,
+    distance: int = 4,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every row of ``documents``.
+    """``(doc_id, fingerprint, component_id)`` and the ``carried`` columns for every row of ``documents``.
 
     Fingerprints within ``distance`` bits are linked, and ``component_id`` is
     the smallest doc_id that links lead to, the row's own included. Texts that
@@ -195,10 +205,10 @@ def near_duplicates(
     Rows with a repeated id are kept; rows whose id is null belong to the
     component of their fingerprint. Other columns of ``documents`` are ignored.
     """
-    prints = stored(fingerprints(documents, shingle_words, doc_id, text), "fingerprints")
+    prints = stored(fingerprints(documents, shingle_words, doc_id, text, carried), "fingerprints")
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
     found = connected_components(_links(nodes.where("node is not null"), distance)) if distance else None
     if found is not None:
         nodes = nodes.join(found, "node", "left").withColumn("node", F.coalesce("component", "node")).drop("component")
     named = stored(nodes.select("fingerprint", F.col("node").alias("component_id")), "components")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", *carried)

@@ -18,18 +18,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _DROPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 _LINE_ENDS = re.compile(
-    r"</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|tr|table|h[1-6]|title|article|section|header|footer|nav|main|aside|pre|blockquote|form)\b[^>]*>",
+    r"</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|tr|table|h[1-6]|title|article|section|header|footer|nav|main|aside|pre|blockquote|form)\b[^>]*(?:>|\Z)",
     re.I,
 )
 _TAG = re.compile(r"<[a-z/!?][^>]*(?:>|\Z)", re.I)
 _BLANKS = re.compile(r"[^\S\n]+")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
+_TITLE = re.compile(r"<title\b[^>]*(?:>|\Z)", re.I)
+_TITLE_END = re.compile("</title", re.I)
 _CHUNK = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
@@ -87,6 +89,13 @@ def plain_text(page: str) -> str:
     return "\n".join(filter(None, lines))
 
 
+def _title(page: str) -> str:
+    """The text of the first title element, if it ends."""
+    start = _TITLE.search(page)
+    end = start and _TITLE_END.search(page, start.end())
+    return plain_text(page[start.end() : end.start()]) if end else ""
+
+
 def _unchunked(data: bytes) -> bytes:
     """The chunks of ``data`` joined; what is not a chunk, as in payloads stored without chunking, stays as it is."""
     parts, at = [], 0
@@ -121,14 +130,38 @@ def _inflated(data: bytes, bare: bool) -> bytes:
     return data
 
 
-def _content(payload: bytes, fields: dict[str, str]) -> bytes:
-    """The payload without the encodings that its HTTP headers name."""
+def _unzstd(data: bytes) -> bytes:
+    """``data`` without zstd compression; data that is not compressed stays as it is."""
+    try:
+        with zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True) as stream:
+            return stream.read()
+    except zstandard.ZstdError:
+        return data
+
+
+def _is_text(data: bytes) -> bool:
+    try:
+        return "\0" not in data.decode("utf-8")
+    except UnicodeDecodeError:
+        return False
+
+
+def _content(payload: bytes, fields: dict[str, str]) -> bytes | None:
+    """The payload without the encodings that its HTTP headers name, or None if one of them can't be undone.
+
+    Archives often store decoded payloads under their old headers, so a payload
+    that is text already is taken as it is.
+    """
     if "chunked" in fields.get("transfer-encoding", "").lower():
         payload = _unchunked(payload)
     codings = f"{fields.get('content-encoding', '')},{fields.get('transfer-encoding', '')}".lower().split(",")
-    for coding in codings:
-        if coding.strip() in ("gzip", "x-gzip", "deflate"):
-            payload = _inflated(payload, bare=coding.strip() == "deflate")
+    for coding in map(str.strip, codings):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            payload = _inflated(payload, bare=coding == "deflate")
+        elif coding == "zstd":
+            payload = _unzstd(payload)
+        elif coding not in ("", "identity", "chunked") and not _is_text(payload):
+            return None
     return payload
 
 
@@ -143,29 +176,32 @@ def _decoded(payload: bytes, content_type: str) -> tuple[str, str]:
 
 
 def derive(response: Record) -> list[Record]:
-    """The metadata and conversion records of a response; none for records of other types."""
+    """The metadata and conversion records of a response; none for records of other types.
+
+    A payload in an encoding that can't be undone has no conversion record.
+    """
     source = response.headers
     if source.get("warc-type", "").lower() != "response":
         return []
     lines, payload = _head_and_rest(response.block)
     fields = _headers(lines[1:])
     kind = fields.get("content-type", "")
-    page, charset = _decoded(_content(payload, fields), kind)
+    content = _content(payload, fields)
+    page, charset = _decoded(content, kind) if content is not None else ("", "")
     is_html = "html" in kind.lower() or (not kind and "<html" in page[:1024].lower())
-    title = _TITLE.search(page) if is_html else None
     known = {
         "http-status": (lines[0].split(b" ") + [b""])[1].decode("latin-1"),
         "charset": charset,
-        "title": plain_text(title[1]) if title else "",
+        "title": _title(page) if is_html else "",
         **{f"http-{k}": v for k, v in fields.items()},
     }
     metadata = "".join(f"{k}: {v}\r\n" for k, v in known.items() if v).encode("utf-8")
     text = (plain_text(page) if is_html else page).encode("utf-8", "replace")
     payload_digest = source.get("warc-payload-digest") or digest(payload)
-    return [
-        _derived(source, "metadata", "application/warc-fields", metadata, payload_digest),
-        _derived(source, "conversion", "text/plain; charset=utf-8", text, payload_digest),
-    ]
+    made = [_derived(source, "metadata", "application/warc-fields", metadata, payload_digest)]
+    if content is not None:
+        made.append(_derived(source, "conversion", "text/plain; charset=utf-8", text, payload_digest))
+    return made
 
 
 def _derived(source: dict[str, str], kind: str, content_type: str, block: bytes, payload_digest: str) -> Record:
@@ -198,7 +234,7 @@ _ADDED = {
 
 
 def derivatives(responses: DataFrame, record: str = "record") -> DataFrame:
-    """Two rows for every response record in the binary column ``record``, which then holds the derived record.
+    """The rows that :func:`derive` makes of each record in the binary column ``record``, which then holds the new one.
 
     Adds the record's type, id, source id, target, digests and its ``block``;
     existing columns of these names are replaced, the others are repeated. Rows
