@@ -79,6 +79,32 @@ def test_licenses_of_named_owners_and_works(spark):
     assert got == dict(enumerate(cases.values()))
 
 
+def test_licenses_named_in_tags_lists_and_longer_sentences(spark):
+    cases = {
+        "// SPDX-License-Identifier: MIT\n// Copyright 2020 Someone\nint main;": ["MIT"],
+        "/* SPDX-License-Identifier: GPL-2.0+ */": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause)": ["BSD-3-Clause", "GPL-2.0-only"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1-or-later"],
+        "This project is licensed under the MIT license - see the LICENSE file for details.": ["MIT"],
+        "Frobnicator is licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "Licensed under the GNU General Public License, version 3 or later.": ["GPL-3.0-or-later"],
+        "Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "The photos are licensed under CC BY-NC-ND 4.0.": ["CC-BY-NC-ND-4.0"],
+        "It was released under the terms of a treaty or the like.": [],
+        "The plumber is licensed under state and federal law, see the annex.": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r.doc_id: sorted(r.licenses) for r in licenses.find_licenses(docs).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
+def test_every_rule_is_reached_by_the_sentences_it_names(spark):
+    wordings = dict(reversed(licenses.SENTENCES))
+    cases = [(i, name, "\n\n".join(wordings[s] for s in ids)) for i, (name, ids) in enumerate(licenses.RULES)]
+    docs = spark.createDataFrame(cases, "rule int, name string, text string")
+    assert [r.name for r in licenses.find_licenses(docs).where("licenses != array(name)").collect()] == []
+
+
 def test_hint_covers_every_sentence_and_rules_use_known_ones():
     assert all(re.search(licenses._HINT, wording) for _, wording in licenses.SENTENCES)
     known = {name for name, _ in licenses.SENTENCES}

@@ -9,7 +9,7 @@ contain are done after one search.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Identifier, name and version of the GNU licences.
@@ -22,24 +22,54 @@ _GNU = (
     ("agpl-3", "Affero General Public License", "3"),
 )
 _FREE = "This program is free software: you can redistribute it and/or modify it under the terms of the"
+#: Terms of the Creative Commons licences, short and long, and their versions.
+_CREATIVE_COMMONS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+
+def _gnu_titles(name: str, kind: str, version: str) -> list[str]:
+    """What a GNU licence is called, with and without the ``.0`` of whole versions."""
+    short = name.split("-")[0].upper()
+    numbers = dict.fromkeys((version, version if "." in version else f"{version}.0"))
+    return [f"{title}{number}" for number in numbers for title in (f"GNU {kind}, version ", f"GNU {kind} v", f"{short} ", f"{short}v", f"{short} v")]
+
+
 #: What licences are called where a text says only that it is under one.
 _TITLES = {
-    "bsd-2-name": ("BSD 2-Clause License", "BSD-2-Clause License", "Simplified BSD License"),
-    "bsd-3-name": ("BSD 3-Clause License", "BSD-3-Clause License", "New BSD License", "Modified BSD License"),
+    "mit-name": ("MIT License",),
+    "bsd-2-name": ("BSD 2-Clause License", "Simplified BSD License"),
+    "bsd-3-name": ("BSD 3-Clause License", "New BSD License", "Modified BSD License"),
+    "bsd-4-name": ("BSD 4-Clause License", "Original BSD License"),
+    "0bsd-name": ("0BSD License", "Zero-Clause BSD License"),
     "isc-name": ("ISC License",),
-    "apache-2-name": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 License"),
-    "mpl-2-name": ("Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "MPL 2.0"),
-    "epl-2-name": ("Eclipse Public License 2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License v2.0"),
-    "bsl-1-name": ("Boost Software License, Version 1.0", "Boost Software License 1.0"),
+    "zlib-name": ("Zlib License",),
+    "apache-2-name": ("Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License"),
+    "mpl-2-name": ("Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License v2.0", "MPL 2.0"),
+    "epl-2-name": ("Eclipse Public License 2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License v2.0", "EPL 2.0"),
+    "bsl-1-name": ("Boost Software License, Version 1.0", "Boost Software License 1.0", "BSL 1.0"),
     "unlicense-name": ("Unlicense",),
     "cc0-name": ("CC0 1.0", "CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal License"),
     **{
-        f"{name}-name": tuple(
-            f"GNU {kind}{link}{number}"
-            for link, number in ((", version ", version), (" v", version), (" v", f"{version.split('.')[0]}.0"))
-            if "." not in version or number == version
+        f"{name}-{form}": tuple(
+            f"{title}{end}" for title in _gnu_titles(name, kind, version) for end in ends
         )
         for name, kind, version in _GNU
+        for form, ends in (("name", ("", " only")), ("later", (" or later", " or any later version", " or newer")))
+    },
+    **{
+        f"cc-{terms.lower()}-{number}-name": (
+            f"CC {terms} {number}",
+            *(f"Creative Commons {name} {number} {scope}".rstrip() for scope in ("International", "Unported", "Generic", "")),
+        )
+        for terms, name in _CREATIVE_COMMONS
+        for number in _CC_VERSIONS
     },
 }
 
@@ -113,12 +143,6 @@ SENTENCES = (
         "mpl-2-notice",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    ("cc-by-nc-4-name", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-nc-4-name", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("cc-by-4-name", "Licensed under CC BY 4.0."),
-    ("cc-by-4-name", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("cc-by-sa-4-name", "Licensed under CC BY-SA 4.0."),
-    ("cc-by-sa-4-name", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("all-rights", "All rights reserved."),
     (
         "bsd-endorse",
@@ -185,10 +209,11 @@ RULES = (
     ("GPL-2.0-or-later", ("gpl-2-later",)),
     ("GPL-3.0-only", ("gpl-3-name",)),
     ("MPL-2.0", ("mpl-2-notice",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-4-name",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-4-name",)),
-    ("CC-BY-4.0", ("cc-by-4-name",)),
+    *((f"CC-{terms}-{number}", (f"cc-{terms.lower()}-{number}-name",)) for terms, _ in _CREATIVE_COMMONS for number in _CC_VERSIONS),
     ("MIT", ("mit-name",)),
+    ("BSD-4-Clause", ("bsd-4-name",)),
+    ("0BSD", ("0bsd-name",)),
+    ("Zlib", ("zlib-name",)),
     ("BSD-2-Clause", ("bsd-2-name",)),
     ("BSD-3-Clause", ("bsd-3-name",)),
     ("ISC", ("isc-name",)),
@@ -225,13 +250,22 @@ _MARGIN = r"(?m)^[ \t]*(?:[#*;]+|//+|/\*+|--)[ \t]*"
 #: An owner's name can have full stops, so it is replaced before a text is split into sentences.
 _OWNER = r"(?is)\bneither\s+the\s+names?\s+of\s.{1,300}?\snor\s+the\s+names?\s+of\s+(?:\w+\s+){0,2}?contributors\b"
 _ANY_OWNER = "Neither the name of the copyright holder nor the names of its contributors"
-#: Beginnings that differ with the owner or the work, in normalised sentences, and the form they are looked up in.
-_BEGINNINGS = (
+#: Tags that name licences by their short identifiers read as sentences; they can stand anywhere in a comment.
+_TAG = r"(?i)SPDX-License-Identifier:[ \t]*([\w.() \t-]+)"
+#: A plus sign after a GNU version allows later ones.
+_PLUS = r"(?i)\b([al]?gpl[- ]?v?\d(?:\.\d)?)\+"
+#: Between the names of several licences, but not before "or later" and the like.
+_BETWEEN = r" (?:or|and) (?!(?:any )?(?:later|newer|greater|above)\b)(?:the )?"
+_UNDER = "licensed under "
+#: Parts that differ with the owner or the work, in normalised sentences, and the form they are looked up in.
+_VARIANTS = (
     (r"^.{1,100}? is free software you can redistribute it", "this program is free software you can redistribute it"),
     (
-        r"^(?:.{1,100}? (?:is|are) )?(?:licensed|released|distributed|available) under (?:the terms of )?(?:the |an? )?",
-        "licensed under ",
+        r"^(?:.{1,100}? (?:is|are) )?(?:licensed|released|distributed|available) under (?:the terms of )?(?:(?:either|both)(?: of)? )?(?:the |an? )?",
+        _UNDER,
     ),
+    (r"^(licensed under .{1,300}?) (?:please )?(?:see|refer to|at your option)\b.*", "$1"),
+    (r"^(licensed under .{1,100}?) licen[sc]e$", "$1"),
     (
         r"^to the extent possible under law .{1,200}? has waived all copyright.*",
         "to the extent possible under law the owner has waived all copyright",
@@ -243,18 +277,29 @@ def normalised(sentence: Column) -> Column:
     """Lower-case words and numbers only, without the number of a list item and the names of owner and work."""
     bare = F.regexp_replace(F.lower(sentence), r"^\s*[(]?[0-9a-z][.)]\s", "")
     words = F.btrim(F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " "))
-    for beginning, known in _BEGINNINGS:
-        words = F.regexp_replace(words, beginning, known)
+    for variant, known in _VARIANTS:
+        words = F.regexp_replace(words, variant, known)
     return words
 
 
-def _identifier(sentence: Column) -> Column:
-    """The sentence's identifier, or that of its last line where a heading precedes it."""
-    pairs = F.array(*(F.struct(normalised(F.lit(wording)), F.lit(name)) for name, wording in SENTENCES))
+def _known_sentences(spark: SparkSession) -> Column:
+    """A map of normalised sentences to identifiers, as one constant."""
+    lines = F.explode(F.split(F.lit("\n".join(f"{name}\t{wording}" for name, wording in SENTENCES)), "\n"))
+    pairs = spark.range(1).select(lines.alias("line")).select(
+        normalised(F.substring_index("line", "\t", -1)).alias("sentence"), F.substring_index("line", "\t", 1).alias("name")
+    )
     # Some wordings are the same once normalised.
-    known = F.map_from_entries(F.array_distinct(pairs))
-    last_line = F.substring_index(sentence, "\n", -1)
-    return F.coalesce(F.try_element_at(known, normalised(sentence)), F.try_element_at(known, normalised(last_line)))
+    return F.str_to_map(F.lit("\n".join("\t".join(r) for r in pairs.distinct().collect())), F.lit("\n"), F.lit("\t"))
+
+
+def _identifiers(sentence: Column, known: Column) -> Column:
+    """The sentence's identifier, that of its last line where a heading precedes it, or those of the licences it lists."""
+    whole, last_line = normalised(sentence), normalised(F.substring_index(sentence, "\n", -1))
+    one = F.coalesce(F.try_element_at(known, whole), F.try_element_at(known, last_line))
+    listed = F.when(last_line.startswith(_UNDER), last_line).when(whole.startswith(_UNDER), whole)
+    names = F.split(F.substring(listed, len(_UNDER) + 1, 1000), _BETWEEN)
+    each = F.transform(names, lambda n: F.try_element_at(known, normalised(F.concat(F.lit(_UNDER), n))))
+    return F.when(one.isNotNull(), F.array(one)).otherwise(F.coalesce(F.array_compact(each), F.array().cast("array<string>")))
 
 
 def _match_rules(identifiers: Column) -> Column:
@@ -286,8 +331,10 @@ def find_licenses(documents: DataFrame, text: str = "text") -> DataFrame:
     kept = [F.col(f"`{c}`") for c in documents.columns if c not in ("license_sentences", "licenses")]
     none = F.array().cast("array<string>")
     bare = F.regexp_replace(F.regexp_replace(F.col(text), _MARGIN, ""), _OWNER, _ANY_OWNER)
-    sentences = F.split(bare, _SENTENCE_END)
-    identifiers = F.array_compact(F.transform(sentences, _identifier))
+    tagged = F.regexp_replace(F.regexp_replace(bare, _PLUS, "$1-or-later"), _TAG, "\n\nLicensed under $1\n\n")
+    sentences = F.split(tagged, _SENTENCE_END)
+    known = _known_sentences(documents.sparkSession)
+    identifiers = F.flatten(F.transform(sentences, lambda s: _identifiers(s, known)))
     found = documents.select(
         *kept, F.when(F.col(text).rlike(_HINT), identifiers).otherwise(none).alias("license_sentences")
     )
