@@ -57,3 +57,19 @@ def test_whole_run_gives_token_ids(spark, tmp_path):
     got = {r.doc_id: r.ids for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     assert got[0] == library.encode(texts[0], add_special_tokens=False).ids and len(got) == 10
+
+
+def test_texts_under_one_id_are_judged_separately_and_other_columns_are_kept(spark, tmp_path):
+    rng = random.Random(5)
+    a, b, c = (prose(rng, 300) for _ in range(3))
+    rows = [(1, a), (5, a + " end"), (5, b), (5, b), (6, c), (6, c + " end"), (7, c)]
+    extra = "kept string, n_words string, items string, spans string, cleaned string, document string, dropped_id string"
+    docs = spark.createDataFrame(
+        [(i, t, len(t), *"abcdefg") for i, t in rows], f"doc_id long, text string, n_chars long, {extra}"
+    )
+    spark.createDataFrame([(1, b[:100])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        before, docs = docs.columns, stage(spark, docs, str(tmp_path)).cache()
+        assert docs.columns == before and all(tuple(r)[3:] == tuple("abcdefg") for r in docs.collect())
+    left = sorted((r.doc_id, r.text) for r in docs.collect())
+    assert [i for i, _ in left] == [1, 5, 6] and left[0][1] == a and left[1][1] in b and left[2][1] in (c, c + " end")
