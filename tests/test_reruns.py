@@ -81,13 +81,13 @@ def test_forecasts_from_stored_features_and_models(spark, trained):
 def test_models_are_refitted_only_where_their_rows_changed(spark, trained, tmp_path, monkeypatch):
     _, out, _ = trained
     fitted = []
-    real = training.tr.fit_segments
+    real = training.ensembles.fit_ensembles
 
-    def noted(table, segments, *args, **kwargs):
-        fitted.extend(segments)
-        return real(table, segments, *args, **kwargs)
+    def noted(table, *args):
+        fitted.extend(r.segment for r in table.select("segment").distinct().collect())
+        return real(table, *args)
 
-    monkeypatch.setattr(training.tr, "fit_segments", noted)
+    monkeypatch.setattr(training.ensembles, "fit_ensembles", noted)
     data = write_folder(spark, tmp_path / "same")
     training.train_and_forecast_run(spark, data, out, SMALL)
     assert fitted == []
