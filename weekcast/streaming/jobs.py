@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -177,17 +177,6 @@ def start_week_close(
 
 # ---------------------------------------------------------------- lag refresh
 
-SERIES_WEEK_SCHEMA = T.StructType(
-    [
-        T.StructField("segment", T.StringType()),
-        T.StructField("client_id", T.LongType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("week", T.IntegerType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("demand_sum", T.LongType()),
-    ]
-)
-
 LAG_SCHEMA = T.StructType(
     [
         T.StructField("segment", T.StringType()),
@@ -202,63 +191,44 @@ LAG_SCHEMA = T.StructType(
 SERIES_WEEK_KEYS = ("segment", "client_id", "product_id", "week")
 
 
-def refresh_lags(stats: DataFrame, touched: DataFrame) -> DataFrame:
-    """Lag rows for the touched (series, week) keys and the week after each.
-
-    ``stats`` is the full series-week table after the update; only keys in
-    ``touched`` (and their following week) are recomputed.
-    """
-    keys = touched.select(*SERIES_WEEK_KEYS).unionByName(
-        touched.select("segment", "client_id", "product_id", (F.col("week") + 1).alias("week"))
-    ).distinct()
-    current = stats.join(keys, list(SERIES_WEEK_KEYS), "left_semi")
-    prev = stats.select(
-        "segment",
-        "client_id",
-        "product_id",
-        (F.col("week") + 1).alias("week"),
-        (F.col("demand_sum") / F.col("rows")).cast("double").alias("lag_1"),
-    )
-    return current.join(prev, list(SERIES_WEEK_KEYS), "left").select(
-        *SERIES_WEEK_KEYS, "rows", "lag_1"
-    )
-
-
 def start_lag_refresh(
-    stream: DataFrame,
-    lookup: DataFrame,
-    stats: SnapshotTable,
-    lags: SnapshotTable,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
+    stream: DataFrame, lookup: DataFrame, lags_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> list[StreamingQuery]:
-    """Keep per-series weekly demand and the previous-week lag current as rows arrive.
+    """Keep per-series weekly row counts and the previous-week lag current as rows arrive.
 
-    Each micro-batch upserts the changed series-week totals, then
-    recomputes the lag only for those keys and the week after them.
+    Every delivery counts twice in one aggregation: for its own week, and for
+    the lag of the week after. So the state of a series and week is all that its
+    row needs, and a batch costs what it changes, however long the history is.
+    Changed rows go to ``lags_dir``; :func:`newest_rows` reads them.
     """
     trigger = trigger or {"availableNow": True}
-    labelled = attach_segment(stream.where(is_labelled() & F.col("client_id").isNotNull()), lookup)
-    totals = labelled.groupBy(*SERIES_WEEK_KEYS).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.col("demand").cast("long")).alias("demand_sum")
-    )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        stats.upsert(batch, batch_id)
-        lags.upsert(refresh_lags(stats.current(), batch), batch_id)
-        batch.unpersist()
-
+    known = F.col("client_id").isNotNull() & F.col("product_id").isNotNull()
+    demand, no = F.col("demand").cast("long"), F.lit(0).cast("long")
+    own = F.struct(F.col("week").alias("week"), F.lit(1).cast("long").alias("own"), no.alias("before"), no.alias("sold_before"))
+    after = F.struct((F.col("week") + 1).alias("week"), no.alias("own"), F.lit(1).cast("long").alias("before"), demand.alias("sold_before"))
+    labelled = attach_segment(stream.where(is_labelled() & known), lookup)
+    fed = labelled.select("segment", "client_id", "product_id", F.inline(F.array(own, after)))
+    totals = fed.groupBy(*SERIES_WEEK_KEYS).agg(*(F.sum(c).alias(c) for c in ("own", "before", "sold_before")))
+    lag = F.try_divide(F.col("sold_before"), F.col("before")).cast("double")
+    changed = totals.where("own > 0").select(*SERIES_WEEK_KEYS, F.col("own").alias("rows"), lag.alias("lag_1"))
     q = (
-        totals.writeStream.outputMode("update")
+        changed.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(apply)
+        .foreachBatch(lambda batch, number: batch.write.mode("overwrite").parquet(f"{lags_dir}/batch={number}"))
         .trigger(**trigger)
         .start()
     )
     return [q]
 
 
+def newest_rows(spark: SparkSession, path: str, keys, schema: T.StructType) -> DataFrame:
+    """The last row written for each key, of a folder with one ``batch=`` partition per micro-batch."""
+    changes = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(path)
+    values = [c for c in schema.fieldNames() if c not in keys]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+    return newest.select(*keys, "newest.*").select(*schema.fieldNames())
+
+
 # ---------------------------------------------------------------- request scoring
 
 def start_request_scoring(
