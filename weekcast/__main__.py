@@ -16,14 +16,14 @@ import argparse
 import inspect
 import sys
 
-from weekcast.plans import ensembles, experiments, explanations, features, ingest, outcomes, reports, saved_models, training, upkeep
+from weekcast.plans import ensembles, experiments, explanations, features, ingest, loads, outcomes, reports, saved_models, training, upkeep
 from weekcast.session import build_session
 
 
 def jobs() -> dict:
     """Every job that takes (spark, data_dir), by name."""
     out = {}
-    for module in (ingest, features, reports, saved_models, training, experiments, explanations, ensembles, outcomes, upkeep):
+    for module in (ingest, features, reports, saved_models, training, experiments, explanations, ensembles, loads, outcomes, upkeep):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -10,7 +10,7 @@ A feature's Shapley value is then an integral over t in [0, 1] of the product of
 ``t * known + (1 - t) * unknown`` over the other features. That is a polynomial,
 and a few fixed points give its integral exactly, so no subset of features is
 ever listed. Rows meet the leaves of their own segment's trees in a broadcast
-join, and only sums per row are shuffled.
+join, after the rows alone have been shuffled.
 """
 
 from __future__ import annotations
@@ -131,7 +131,9 @@ def explain_scores(rows: DataFrame, models: DataFrame, features, key: str = "id"
         "segment", "model_key", "feature_names", "missing_value", (F.col("base_score") + F.col("mean")).alias("expected")
     )
     values = F.create_map(*(c for f in features for c in (F.lit(f), F.col(f).cast("double"))))
-    named = rows.join(bounded_broadcast(meta), "segment").withColumn("x", F.transform("feature_names", lambda n: values[n]))
+    # Each row meets many leaves, so even few rows are worth many tasks; sums by row then need no further shuffle.
+    spread = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    named = spread.join(bounded_broadcast(meta), "segment").withColumn("x", F.transform("feature_names", lambda n: values[n]))
     kept = [c for c in keep if c != key]
     met = named.select(key, *kept, "expected", "feature_names", "model_key", "missing_value", "x").join(
         bounded_broadcast(leaves, MAX_NODE_ROWS), "model_key"

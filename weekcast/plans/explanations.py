@@ -9,6 +9,7 @@ from weekcast.operators import features as feat
 from weekcast.operators import trees as tr
 from weekcast.operators.explain import explain_scores
 from weekcast.operators.running import running_totals
+from weekcast.operators.segments import bounded_broadcast
 from weekcast.plans.inputs import Inputs
 from weekcast.plans.saved_models import saved_model_forecasts
 from weekcast.sources.storage import cut_lineage
@@ -41,7 +42,7 @@ def feature_drift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     train = table.where("role = 'train'").select("segment", values).groupBy("segment", "feature", "value").agg(F.count("*").alias("train"))
     asked = saved_model_forecasts(inp).select("segment", "week", values)
     asked = cut_lineage(asked.groupBy("segment", "week", "feature", "value").agg(F.count("*").alias("asked")))
-    train = train.join(F.broadcast(asked.select("segment", "week").distinct()), "segment")
+    train = train.join(bounded_broadcast(asked.select("segment", "week").distinct()), "segment")
     group = ["segment", "week", "feature"]
     both = train.unionByName(asked, allowMissingColumns=True).groupBy(*group, "value")
     both = cut_lineage(both.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("train", "asked"))))
