@@ -1,5 +1,7 @@
 """CSV inputs with awkward labels, and the small inspection helpers."""
 
+import pytest
+
 from weekcast.plans.ingest import import_csv_files
 from weekcast.sources.storage import path_safe
 from weekcast.sources.text_tables import preview_rows, read_csv_table, read_segment
@@ -45,7 +47,8 @@ def test_single_csv_file(spark, tmp_path):
     df = spark.createDataFrame([(i, i / 10) for i in range(100)], "id long, demand double").repartition(4)
     target = tmp_path / "out.csv"
     write_single_csv(df, str(target))
-    write_single_csv(df, str(target))
+    with pytest.raises(FileExistsError):
+        write_single_csv(df.limit(0), str(target))
     assert target.is_file()
     lines = target.read_text(encoding="utf-8").splitlines()
     assert lines[0] == "id,demand" and len(lines) == 101

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -156,7 +157,7 @@ def forecastable_ids(inp: Inputs) -> DataFrame:
 def export_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one CSV of ``id,demand`` with every stored forecast rounded to one decimal.
 
-    Rounding is half away from zero on the shortest decimal form of the
+    The file is named for the time of the run, and earlier ones stay. Rounding is half away from zero on the shortest decimal form of the
     double; negative forecasts are kept. Fails if an id appears twice, or if a
     request whose segment has a usable model is missing.
     """
@@ -169,8 +170,9 @@ def export_submission(spark: SparkSession, data_dir: str, out_dir: str | None =
     missing = forecastable_ids(Inputs(spark, data_dir)).join(export, "id", "left_anti").count()
     if missing:
         raise ValueError(f"{missing} forecastable requests have no forecast")
-    sinks.write_single_csv(export, f"{out_dir}/submission.csv")
-    return spark.read.schema("id BIGINT, demand DOUBLE").option("header", True).csv(f"{out_dir}/submission.csv")
+    path = f"{out_dir}/submission-{datetime.now():%Y%m%dT%H%M%S%f}.csv"
+    sinks.write_single_csv(export, path)
+    return spark.read.schema("id BIGINT, demand DOUBLE").option("header", True).csv(path)
 
 
 def forecast_sanity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

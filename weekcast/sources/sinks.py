@@ -7,6 +7,8 @@ changed input leaves the same table as a first run would.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,18 +59,19 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:
-    """Write one comma-separated UTF-8 file with a header at ``path``, replacing any earlier one.
+    """Write one comma-separated UTF-8 file with a header at ``path``, which must not exist yet.
 
     Only the final, narrow projection is gathered into one task; everything
     before it runs at full parallelism. The part file is written to a
     staging folder next to ``path`` and then moved into place.
     """
     spark = df.sparkSession
-    staging = f"{path}._staging"
+    if exists(spark, path):
+        raise FileExistsError(path)
+    staging = f"{path}._staging-{uuid.uuid4().hex}"
     (
         df.repartition(1)
-        .write.mode("overwrite")
-        .option("header", True)
+        .write.option("header", True)
         .option("encoding", "UTF-8")
         .csv(staging)
     )
@@ -80,8 +83,6 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
     target = Path(path)
-    if fs.exists(target):
-        fs.delete(target, False)
     if not fs.rename(parts[0], target):
         raise RuntimeError(f"could not move the export into {path}")
     fs.delete(Path(staging), True)
