@@ -83,3 +83,9 @@ def test_effects_of_forecasts_add_up_to_their_scores(spark, sf001):
     joined = explained.join(scores, "id", "full").select(F.coalesce(off, F.lit(False)).alias("right"), "segment", "expected").collect()
     assert joined and all(r["right"] for r in joined)
     assert len({(r["segment"], r["expected"]) for r in joined}) == len({r["segment"] for r in joined})
+
+
+def test_rows_are_not_multiplied_by_the_leaves_they_meet(spark):
+    rows = spark.createDataFrame(ROWS, ["id", "segment", *NAMES])
+    plan = explain_scores(rows, current_models(saved(spark)), NAMES)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Join" not in plan

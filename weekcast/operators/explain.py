@@ -9,18 +9,24 @@ the path, else the share of training rows that keep to it.
 A feature's Shapley value is then an integral over t in [0, 1] of the product of
 ``t * known + (1 - t) * unknown`` over the other features. That is a polynomial,
 and a few fixed points give its integral exactly, so no subset of features is
-ever listed. Rows meet the leaves of their own segment's trees in a broadcast
-join, after the rows alone have been shuffled.
+ever listed. The leaves, which are as small as the models, go to every task, and each
+leaf is worked out for a whole batch of its segment's rows at once.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import cache, reduce
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from weekcast.operators.segments import bounded_broadcast
-from weekcast.operators.trees import MAX_NODE_ROWS, tree_table
+from weekcast.operators.trees import tree_table
 from weekcast.sources.storage import cut_lineage
 
 _PATH = "array<struct<feature: int, low: float, high: float, if_missing: boolean, share: double>>"
@@ -80,40 +86,43 @@ def leaf_table(models: DataFrame) -> DataFrame:
     return cut_lineage(leaves.select("model_key", F.col("value").cast("double"), _one_per_feature(F.col("path")).alias("path")))
 
 
-def _leaf_effects(n_features: int) -> Column:
-    """What each feature on a leaf's path adds to the row's score through that leaf."""
+class _Leaves:
+    """The leaves of one model, and what each feature on their paths adds to many rows at once."""
+
+    def __init__(self, model: Row, leaves: list[dict]):
+        self.names, self.missing, self.expected = model["feature_names"], model["missing_value"], model["expected"]
+        self.leaves = [(leaf["value"], leaf["path"]) for leaf in leaves if leaf["path"]]
+
+    def _keeps_to(self, split: dict, x: np.ndarray) -> np.ndarray:
+        """Whether rows with these values of a feature keep to the path; unknown values go right, as in scoring."""
+        value = x.astype(np.float32)
+        low = True if split["low"] is None else ~(value < split["low"])
+        high = True if split["high"] is None else value < split["high"]
+        return np.where(x == self.missing, split["if_missing"], low & high)
+
+    def effects(self, columns: dict[str, np.ndarray], n_rows: int) -> dict[str, np.ndarray]:
+        unknown = np.full(n_rows, np.nan)
+        x = [columns.get(name, unknown) for name in self.names]
+        found = {name: np.zeros(n_rows) for name in self.names}
+        for value, path in self.leaves:
+            known = [self._keeps_to(s, x[s["feature"]]) for s in path]
+            added = [np.zeros(n_rows) for _ in path]
+            for t, weight in _points(len(path)):
+                factors = [np.where(k, t + s["share"] * (1 - t), s["share"] * (1 - t)) for k, s in zip(known, path)]
+                product = weight * value * reduce(np.multiply, factors)
+                for total, factor in zip(added, factors):
+                    # A factor of 0 means that the feature changes nothing: it is 0 whether known or not.
+                    total += np.divide(product, factor, out=np.zeros(n_rows), where=factor != 0)
+            for s, k, total in zip(path, known, added):
+                found[self.names[s["feature"]]] += total * (k - s["share"])
+        return found
+
+
+@cache
+def _points(n_features: int) -> list[tuple[float, float]]:
+    """Points in [0, 1] and their weights that integrate a product over all but one of the features exactly."""
     at, weights = np.polynomial.legendre.leggauss((n_features + 1) // 2)
-    points = [(float(t + 1) / 2, float(w) / 2) for t, w in zip(at, weights)]
-
-    def condition(s: Column) -> Column:
-        x = F.get("x", s["feature"])
-        inside = F.coalesce(x.cast("float") >= s["low"], F.lit(True)) & F.coalesce(x.cast("float") < s["high"], F.lit(True))
-        known = F.when(x == F.col("missing_value"), s["if_missing"]).otherwise(inside)
-        return F.struct(s["feature"].alias("feature"), known.cast("double").alias("known"), s["share"].alias("unknown"))
-
-    def factor(s: Column, t: float) -> Column:
-        return s["known"] * t + s["unknown"] * (1 - t)
-
-    def effects(conditions: Column) -> Column:
-        def product_at(t: float, weight: float) -> Column:
-            return F.aggregate(conditions, F.lit(weight), lambda product, s: product * factor(s, t))
-
-        products = F.array(*(product_at(t, w) for t, w in points))
-
-        def effect(s: Column, product: Column) -> Column:
-            # A factor of 0 means that the feature changes nothing: it is 0 whether known or not.
-            others = [F.coalesce(F.try_divide(product[k], factor(s, t)), F.lit(0.0)) for k, (t, _) in enumerate(points)]
-            added = F.col("value") * (s["known"] - s["unknown"]) * sum(others[1:], others[0])
-            return F.struct(s["feature"].alias("feature"), added.alias("effect"))
-
-        return _with(products, lambda product: F.transform(conditions, lambda s: effect(s, product)))
-
-    return _with(F.transform("path", condition), effects)
-
-
-def _with(value: Column, body) -> Column:
-    """``body(value)``, with ``value`` computed only once."""
-    return F.transform(F.array(value), body)[0]
+    return [(float(t + 1) / 2, float(w) / 2) for t, w in zip(at, weights)]
 
 
 def explain_scores(rows: DataFrame, models: DataFrame, features, key: str = "id", keep=()) -> DataFrame:
@@ -130,17 +139,27 @@ def explain_scores(rows: DataFrame, models: DataFrame, features, key: str = "id"
     meta = usable.join(means, "model_key").select(
         "segment", "model_key", "feature_names", "missing_value", (F.col("base_score") + F.col("mean")).alias("expected")
     )
-    values = F.create_map(*(c for f in features for c in (F.lit(f), F.col(f).cast("double"))))
-    # Each row meets many leaves, so even few rows are worth many tasks; sums by row then need no further shuffle.
-    spread = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
-    named = spread.join(bounded_broadcast(meta), "segment").withColumn("x", F.transform("feature_names", lambda n: values[n]))
-    kept = [c for c in keep if c != key]
-    met = named.select(key, *kept, "expected", "feature_names", "model_key", "missing_value", "x").join(
-        bounded_broadcast(leaves, MAX_NODE_ROWS), "model_key"
-    )
-    parts = met.select(key, *kept, "expected", "feature_names", F.explode_outer(_leaf_effects(len(features))).alias("e"))
-    parts = parts.withColumn("feature", F.get("feature_names", F.col("e.feature")))
-    return parts.groupBy(key).agg(
-        *(F.first(c).alias(c) for c in (*kept, "expected")),
-        *(F.coalesce(F.sum(F.when(F.col("feature") == f, F.col("e.effect"))), F.lit(0.0)).alias(f"effect_{f}") for f in features),
-    )
+    by_model = defaultdict(list)
+    for leaf in leaves.toArrow().to_pylist():
+        by_model[leaf["model_key"]].append(leaf)
+    known = {m["segment"]: _Leaves(m, by_model[m["model_key"]]) for m in meta.collect()}
+    kept = [key, *(c for c in keep if c != key)]
+    effects = [f"effect_{f}" for f in features]
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b for b in batches if b.num_rows):
+            segment = batch.column("of_model").dictionary_encode()
+            for place, name in enumerate(segment.dictionary.to_pylist()):
+                own = batch.filter(pc.equal(segment.indices, place))
+                columns = {f: own.column(f"x_{f}").to_numpy(zero_copy_only=False) for f in features}
+                found, nothing = known[name].effects(columns, own.num_rows), np.zeros(own.num_rows)
+                expected = pa.array([known[name].expected] * own.num_rows, pa.float64())
+                added = [pa.array(found.get(f, nothing)) for f in features]
+                yield pa.RecordBatch.from_arrays([*map(own.column, kept), expected, *added], [*kept, "expected", *effects])
+
+    # Each row meets many leaves, so even few rows are worth many tasks.
+    spread = rows.where(F.col("segment").isin(list(known))).select(
+        *kept, F.col("segment").alias("of_model"), *(F.col(f).cast("double").alias(f"x_{f}") for f in features)
+    ).repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    schema = T.StructType([*(rows.schema[c] for c in kept), *(T.StructField(c, T.DoubleType()) for c in ("expected", *effects))])
+    return spread.mapInArrow(explain, schema)
