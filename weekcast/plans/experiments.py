@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from weekcast.functions.columns import log_demand
 from weekcast.operators import features as feat
 from weekcast.operators import training as tr
 from weekcast.operators.name_clusters import name_clusters
 from weekcast.operators.segments import bounded_broadcast
+from weekcast.operators.trees import current_models, score_with_trees
+from weekcast.plans.ensembles import fitted_models
 from weekcast.plans.features import with_holdout_and_fold
 from weekcast.plans.inputs import Inputs
-from weekcast.plans.training import FIT_PARALLELISM, run_dir, mllib_scorer, prepare_features
+from weekcast.plans.training import FIT_PARALLELISM, mllib_scorer, prepare_features, run_dir
 from weekcast.sources import sinks
 from weekcast.sources.storage import cut_lineage
 from weekcast.spec import FEATURES, KEY_FEATURES, BoostingParams, ForecastSpec
@@ -71,16 +72,6 @@ def backtest_week9(spark: SparkSession, data_dir: str, params: BoostingParams =
     )
 
 
-CLUSTER_SCHEMA = T.StructType(
-    [
-        T.StructField("segment", T.StringType()),
-        T.StructField("train_rows", T.LongType()),
-        T.StructField("holdout_rmse_base", T.DoubleType()),
-        T.StructField("holdout_rmse_cluster", T.DoubleType()),
-    ]
-)
-
-
 def train_with_name_clusters(spark: SparkSession, data_dir: str, k: int = 20,
                              params: BoostingParams = BoostingParams()) -> DataFrame:
     """Retrain each segment with the product's name cluster as a twelfth feature and compare holdout RMSE."""
@@ -91,11 +82,12 @@ def train_with_name_clusters(spark: SparkSession, data_dir: str, k: int = 20,
     with_cluster = train.join(bounded_broadcast(clusters), "product_id", "left").withColumn(
         "name_cluster", F.coalesce(F.col("cluster"), F.lit(-1))
     ).drop("cluster")
-    segments = sorted(r[0] for r in train.select("segment").distinct().collect())
-    base = tr.fit_segments(train, segments, params, with_cv=False, parallelism=FIT_PARALLELISM)
-    extended = tr.fit_segments(
-        with_cluster, segments, params, FEATURES + ("name_cluster",), with_cv=False, parallelism=FIT_PARALLELISM
-    )
-    by_seg = {f.segment: f for f in extended}
-    rows = [(b.segment, b.train_rows, b.holdout_rmse, by_seg[b.segment].holdout_rmse) for b in base]
-    return spark.createDataFrame(rows, CLUSTER_SCHEMA)
+    rows = cut_lineage(with_cluster.withColumn("row_key", F.monotonically_increasing_id()))
+    seen, held_out = rows.where(~F.col("is_holdout")).drop("row_key"), rows.where(F.col("is_holdout"))
+    found = rows.groupBy("segment").agg(F.count("*").alias("train_rows"))
+    miss = F.col("score") - F.col("label")
+    for name, features in (("base", FEATURES), ("cluster", FEATURES + ("name_cluster",))):
+        scored = score_with_trees(held_out, current_models(fitted_models(seen, params, features)), features, key="row_key")
+        errors = scored.groupBy("segment").agg(F.sqrt(F.avg(miss * miss)).alias(f"holdout_rmse_{name}"))
+        found = found.join(errors, "segment", "left")
+    return found
