@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from weekcast.functions.columns import log_demand
 from weekcast.operators import features as feat
-from weekcast.operators import training as tr
 from weekcast.operators.name_clusters import name_clusters
 from weekcast.operators.segments import bounded_broadcast
 from weekcast.operators.trees import current_models, score_with_trees
 from weekcast.plans.ensembles import fitted_models
 from weekcast.plans.features import with_holdout_and_fold
 from weekcast.plans.inputs import Inputs
-from weekcast.plans.training import FIT_PARALLELISM, mllib_scorer, prepare_features, run_dir
+from weekcast.plans.training import prepare_features, run_dir
 from weekcast.sources import sinks
 from weekcast.sources.storage import cut_lineage
 from weekcast.spec import FEATURES, KEY_FEATURES, BoostingParams, ForecastSpec
@@ -52,16 +51,9 @@ def backtest_week9(spark: SparkSession, data_dir: str, params: BoostingParams =
     stored = sinks.read_partitioned(spark, f"{out_dir}/rows", table.schema)
     # The backtest scores the withheld week itself, so every week-8 row is fitted on.
     fit_rows = with_holdout_and_fold(stored.where(F.col("role") == "train"), 0.0, params.folds)
-    fits = tr.fit_segments(
-        fit_rows,
-        sorted(r[0] for r in stored.where(F.col("role") == "train").select("segment").distinct().collect()),
-        params,
-        with_cv=False,
-        parallelism=FIT_PARALLELISM,
-    )
-    models = {f.segment: f.model for f in fits if f.model is not None}
+    models = current_models(fitted_models(cut_lineage(fit_rows), params))
     test_rows = cut_lineage(stored.where(F.col("role") == "test").withColumn("id", F.monotonically_increasing_id()))
-    scored = mllib_scorer(models)(test_rows).select("id", "score")
+    scored = score_with_trees(test_rows, models, FEATURES).select("id", "score")
     both = test_rows.join(scored, "id", "left")
     model_err = F.col("score") - F.col("label")
     naive_err = F.log1p(F.col("lag_1")) - F.col("label")
