@@ -189,6 +189,7 @@ LAG_SCHEMA = T.StructType(
 )
 
 SERIES_WEEK_KEYS = ("segment", "client_id", "product_id", "week")
+_WEEK_SUMS = "segment string, client_id long, product_id long, own long, sold long, batch long, week int"
 
 
 def start_lag_refresh(
@@ -196,31 +197,52 @@ def start_lag_refresh(
 ) -> list[StreamingQuery]:
     """Keep per-series weekly row counts and the previous-week lag current as rows arrive.
 
-    Every delivery counts twice in one aggregation: for its own week, and for
-    the lag of the week after. So the state of a series and week is all that its
-    row needs, and a batch costs what it changes, however long the history is.
-    Changed rows go to ``lags_dir``; :func:`newest_rows` reads them.
+    Each micro-batch stores its own sums by series and week under
+    ``checkpoint_dir``, partitioned by week. It then adds up what all batches
+    have stored for the weeks it touches and the ones beside them, so its cost
+    does not follow the length of the history, and no state is held in memory.
+    Changed rows go to ``lags_dir``; :func:`newest_rows` reads them. A batch that
+    is run again replaces what it had written.
     """
     trigger = trigger or {"availableNow": True}
     known = F.col("client_id").isNotNull() & F.col("product_id").isNotNull()
-    demand, no = F.col("demand").cast("long"), F.lit(0).cast("long")
-    own = F.struct(F.col("week").alias("week"), F.lit(1).cast("long").alias("own"), no.alias("before"), no.alias("sold_before"))
-    after = F.struct((F.col("week") + 1).alias("week"), no.alias("own"), F.lit(1).cast("long").alias("before"), demand.alias("sold_before"))
-    labelled = attach_segment(stream.where(is_labelled() & known), lookup)
-    fed = labelled.select("segment", "client_id", "product_id", F.inline(F.array(own, after)))
-    totals = fed.groupBy(*SERIES_WEEK_KEYS).agg(*(F.sum(c).alias(c) for c in ("own", "before", "sold_before")))
-    lag = F.try_divide(F.col("sold_before"), F.col("before")).cast("double")
-    changed = totals.where("own > 0").select(*SERIES_WEEK_KEYS, F.col("own").alias("rows"), lag.alias("lag_1"))
+    arriving = attach_segment(stream.where(is_labelled() & known), lookup).select(*SERIES_WEEK_KEYS, "demand")
+    sums_dir = f"{checkpoint_dir}/week_sums"
+
+    def refresh(batch: DataFrame, number: int) -> None:
+        spark, own_dir = batch.sparkSession, f"{sums_dir}/batch={number}"
+        sums = batch.groupBy(*SERIES_WEEK_KEYS).agg(F.count(F.lit(1)).alias("own"), F.sum(F.col("demand").cast("long")).alias("sold"))
+        sums.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("week").parquet(own_dir)
+        stored = spark.read.schema(_WEEK_SUMS).parquet(sums_dir)
+        touched = {r["week"] for r in stored.where(F.col("batch") == number).select("week").distinct().collect()}
+        changed = sorted(touched | {week + 1 for week in touched})
+        needed = stored.where(F.col("week").isin(sorted({*changed, *(week - 1 for week in changed)})))
+        _lags(needed, changed, number).write.mode("overwrite").parquet(f"{lags_dir}/batch={number}")
+
     q = (
-        changed.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, number: batch.write.mode("overwrite").parquet(f"{lags_dir}/batch={number}"))
+        arriving.writeStream.option("checkpointLocation", f"{checkpoint_dir}/progress")
+        .foreachBatch(refresh)
         .trigger(**trigger)
         .start()
     )
     return [q]
 
 
+def _lags(sums: DataFrame, weeks: list[int], batch: int) -> DataFrame:
+    """Rows and lag of the series that ``batch`` has changed in these weeks.
+
+    Sums count twice in one aggregation: for their own week, and for the lag of
+    the week after.
+    """
+    no = F.lit(0).cast("long")
+    own = F.struct(F.col("week").alias("week"), F.col("own").alias("own"), no.alias("before"), no.alias("sold_before"))
+    after = F.struct((F.col("week") + 1).alias("week"), no.alias("own"), F.col("own").alias("before"), F.col("sold").alias("sold_before"))
+    fed = sums.select("segment", "client_id", "product_id", "batch", F.inline(F.array(own, after))).where(F.col("week").isin(weeks))
+    totals = fed.groupBy(*SERIES_WEEK_KEYS).agg(*(F.sum(c).alias(c) for c in ("own", "before", "sold_before")), F.max("batch").alias("last"))
+    lag = F.try_divide(F.col("sold_before"), F.col("before")).cast("double")
+    return totals.where((F.col("own") > 0) & (F.col("last") == batch)).select(*SERIES_WEEK_KEYS, F.col("own").alias("rows"), lag.alias("lag_1"))
+
+
 def newest_rows(spark: SparkSession, path: str, keys, schema: T.StructType) -> DataFrame:
     """The last row written for each key, of a folder with one ``batch=`` partition per micro-batch."""
     changes = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(path)
