@@ -115,3 +115,16 @@ def test_planted_signal_beats_the_mean(spark):
     _, err = trn.rmse_of(fitted.transform(test))
     base = trn.constant_rmse(test, trn.mean_label(train))
     assert err < base
+
+
+def test_walk_does_not_join_at_every_level(spark):
+    """A deep tree costs lookups in its arrays, not one more join for each level."""
+    inner = range(0, 12, 2)
+    left = [n + 1 if n in inner else -1 for n in range(13)]
+    right = [n + 2 if n in inner else -1 for n in range(13)]
+    values = [float(12 - n) if n in inner else n / 100 for n in range(13)]
+    deep = spark.createDataFrame([model("A", [tree(left, right, [6] * 13, values, [0] * 13)])], SAVED_MODELS)
+    scored = tr.score_with_trees(feature_rows(spark, [("A", 11), ("A", 12)]), tr.current_models(deep), FEATURES)
+    assert {r["id"]: round(r["score"], 6) for r in scored.collect()} == {0: 0.51, 1: 0.62}
+    joins = scored._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+    assert joins <= 2
