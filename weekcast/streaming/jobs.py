@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weekcast.functions.columns import as_utc_instant, is_labelled, week_start
 from weekcast.operators.segments import attach_segment
 from weekcast.sources.ingest import validate_deliveries
+from weekcast.sources.storage import cut_lineage
 from weekcast.spec import WEEK_DAYS
 from weekcast.streaming.snapshots import SnapshotTable
 
@@ -280,11 +281,12 @@ def start_request_scoring(
         new_rows = features_of(batch.dropDuplicates(["id"])).persist()
         arrived.upsert(new_rows, batch_id)
         all_rows = arrived.current()
+        columns = forecasts.schema.fieldNames()
+        # Both weeks' rows are read more than once, so they are stored rather than worked out each time.
         first = scorer(new_rows.where(F.col("week") == first_week)).withColumn("prediction", F.expm1("score"))
+        first = cut_lineage(first.select(*columns))
         previous = forecasts.base_for(batch_id)
-        first_all = previous.where(F.col("week") == first_week).unionByName(
-            first.select(*forecasts.schema.fieldNames())
-        )
+        first_all = previous.where(F.col("week") == first_week).unionByName(first)
         touched = new_rows.where(F.col("series_client").isNotNull()).select(*series).distinct()
         fed = (
             first_all.where(F.col("series_client").isNotNull())
@@ -301,11 +303,8 @@ def start_request_scoring(
             .withColumn("lag_1", F.coalesce("_fed", F.lit(0.0)))
             .drop("_fed")
         )
-        second = scorer(nxt).withColumn("prediction", F.expm1("score"))
-        updates = first.select(*forecasts.schema.fieldNames()).unionByName(
-            second.select(*forecasts.schema.fieldNames())
-        )
-        forecasts.upsert(updates, batch_id)
+        second = scorer(cut_lineage(nxt)).withColumn("prediction", F.expm1("score"))
+        forecasts.upsert(first.unionByName(second.select(*columns)), batch_id)
         new_rows.unpersist()
 
     q = (
