@@ -128,3 +128,19 @@ def test_walk_does_not_join_at_every_level(spark):
     assert {r["id"]: round(r["score"], 6) for r in scored.collect()} == {0: 0.51, 1: 0.62}
     joins = scored._jdf.queryExecution().optimizedPlan().toString().count("Join ")
     assert joins <= 2
+
+
+def test_long_walks_are_compiled_in_short_methods(spark):
+    """The JVM only interprets methods of over 8,000 bytes, which makes a walk many times slower."""
+    depth = 14
+    inner = range(0, 2 * depth, 2)
+    left = [n + 1 if n in inner else -1 for n in range(2 * depth + 1)]
+    right = [n + 2 if n in inner else -1 for n in range(2 * depth + 1)]
+    values = [float(2 * depth - n) if n in inner else n / 100 for n in range(2 * depth + 1)]
+    deep = spark.createDataFrame([model("A", [tree(left, right, [6] * len(left), values, [0] * len(left))])], SAVED_MODELS)
+    rows = feature_rows(spark, [("A", 27), ("A", 28)])
+    scored = tr.score_with_trees(rows, tr.current_models(deep), FEATURES)
+    assert {r["id"]: round(r["score"], 6) for r in scored.collect()} == {0: 0.51, 1: 0.78}
+    stages = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(scored._jdf.queryExecution().executedPlan())
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) <= 8000
