@@ -71,13 +71,14 @@ def merge_late_deliveries(
         if not exists(spark, staged):
             weeks = [r[0] for r in good.select("week").distinct().collect()]
             existing = sinks.read_partitioned(spark, history_dir, history_schema()).where(F.col("week").isin(weeks))
-            merged = existing.unionByName(good.select(*existing.columns))
-            sinks.write_partitioned(merged, staging, "week")
+            # Stored rows lie by week already, so only the late ones are shuffled.
+            merged = existing.unionByName(good.select(*existing.columns).hint("rebalance", "week"))
+            sinks.write_partitioned(merged, staging, "week", gather=False)
             bad.write.mode("overwrite").parquet(f"{quarantine_dir}/load={merge_id}")
             _mark(spark, staged)
         rows = sinks.read_partitioned(spark, staging, history_schema())
         weeks = [r[0] for r in rows.select("week").distinct().collect()]
-        sinks.write_partitioned(rows, history_dir, "week", only=weeks)
+        sinks.write_partitioned(rows, history_dir, "week", only=weeks, gather=False)
         _mark(spark, done)
 
     segments = sorted(
